@@ -71,7 +71,12 @@ def resolved_stream(spark: SparkSession, table_dir: str) -> DataFrame:
 # ------------------------------------------------------------------- ingest
 
 def resolve_batch(batch: DataFrame) -> DataFrame:
-    """One row per (scheme_code, date) among rows with a valid nav (> 0)."""
+    """One row per (scheme_code, date) among rows with a valid nav (> 0).
+
+    The latest ``published_at`` wins, then the larger nav; rows equal in both
+    keep the larger scheme name, then ISIN, so the choice never depends on
+    arrival order.
+    """
     typed = batch.withColumn("_nav", parse_nav("nav"))
     pick = F.max(F.struct("published_at", "_nav", "scheme_name", "isin")).alias("_p")
     return (typed.where(F.col("_nav") > 0).groupBy("scheme_code", "date").agg(pick)
