@@ -29,6 +29,17 @@ def _up_to_row() -> Window:
     return scheme_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def _pick(dates, largest: bool = True):
+    """The (nav_date, nav) of the greatest (or least) non-null date in ``dates``.
+
+    Built from ``max``/``max_by`` over fixed-width values so the aggregate can
+    hash instead of sort; null when no row qualifies.
+    """
+    d = F.max(dates) if largest else F.min(dates)
+    v = F.max_by("nav", dates) if largest else F.min_by("nav", dates)
+    return F.when(d.isNotNull(), F.struct(d.alias("nav_date"), v.alias("nav")))
+
+
 def _return_stats(r, periods: int = TRADING_DAYS_PER_YEAR) -> list:
     """Aggregates over the non-null values of a daily return column."""
     sqrt_p = math.sqrt(periods)
@@ -73,11 +84,10 @@ def clean_series_profile(clean: DataFrame, horizons=CLEAN_HORIZONS,
     """
     s = (clean.withColumn("latest_nav_date", F.max("nav_date").over(_whole_series()))
          .withColumn("_peak", F.max("nav").over(_up_to_row())))
-    row = F.struct("nav_date", "nav")
-    aggs = [F.max(row).alias("_latest")]
+    aggs = [_pick(F.col("nav_date")).alias("_latest")]
     for n in horizons:
         target = years_before("latest_nav_date", n)
-        aggs.append(F.max(F.when(F.col("nav_date") <= target, row)).alias(f"_lb{n}"))
+        aggs.append(_pick(F.when(F.col("nav_date") <= target, F.col("nav_date"))).alias(f"_lb{n}"))
     aggs += _return_stats(F.col("daily_return"), periods)
     aggs.append(F.min(ratio("nav", "_peak") - F.lit(1.0)).alias("maximum_drawdown"))
     return (s.groupBy("scheme_code", "latest_nav_date").agg(*aggs)
@@ -160,12 +170,11 @@ def period_returns(clean: DataFrame, period: str) -> DataFrame:
     else:
         raise ValueError(f"period must be 'year' or 'month', not {period!r}")
     label = "annual_return" if period == "year" else "monthly_return"
-    row = F.struct("nav_date", "nav")
-    g = clean.groupBy("scheme_code", key).agg(F.min(row).alias("_b"), F.max(row).alias("_e"))
-    return g.select("scheme_code", period,
-                    F.col("_b.nav").alias("beginning_nav"),
-                    F.col("_e.nav").alias("ending_nav"),
-                    (ratio("_e.nav", "_b.nav") - F.lit(1.0)).alias(label))
+    g = clean.groupBy("scheme_code", key).agg(
+        F.min_by("nav", "nav_date").alias("beginning_nav"),
+        F.max_by("nav", "nav_date").alias("ending_nav"))
+    return g.select("scheme_code", period, "beginning_nav", "ending_nav",
+                    (ratio("ending_nav", "beginning_nav") - F.lit(1.0)).alias(label))
 
 
 def annual_returns(clean: DataFrame) -> DataFrame:
@@ -192,12 +201,11 @@ def investor_series_profile(prices: DataFrame, horizons=INVESTOR_HORIZONS) -> Da
     nav_date_if_priced = F.when(F.col("nav").isNotNull(), F.col("nav_date"))
     s = (prices.withColumn("latest_nav_date", F.max(nav_date_if_priced).over(_whole_series()))
          .withColumn("_peak", F.max("nav").over(_up_to_row())))
-    row = F.struct("nav_date", "nav")
-    priced_row = F.when(F.col("nav").isNotNull(), row)
-    aggs = [F.min(priced_row).alias("_first"), F.max(priced_row).alias("_last")]
+    aggs = [_pick(nav_date_if_priced, largest=False).alias("_first"),
+            _pick(nav_date_if_priced).alias("_last")]
     for n in horizons:
         target = years_before("latest_nav_date", n)
-        aggs.append(F.max(F.when(F.col("nav_date") <= target, row)).alias(f"_h{n}"))
+        aggs.append(_pick(F.when(F.col("nav_date") <= target, F.col("nav_date"))).alias(f"_h{n}"))
     dd = F.when(F.col("nav").isNotNull() & (F.col("_peak") > 0), ratio("nav", "_peak") - F.lit(1.0))
     aggs.append(F.min(dd).alias("maximum_drawdown"))
     return s.groupBy("scheme_code", "latest_nav_date").agg(*aggs)

@@ -105,8 +105,7 @@ def fund_age_tier(funds: DataFrame, catalogue: DataFrame, as_of="2026-09-05") ->
     An existing ``fund_age_tier`` column is replaced, so enriching an enriched
     table gives the same table.
     """
-    firsts = (catalogue.dropDuplicates(["scheme_code"])
-              .select("scheme_code", F.col("first_date").alias("_launch")))
+    firsts = (catalogue.select("scheme_code", F.col("first_date").alias("_launch")).distinct())
     base = funds.drop("fund_age_tier")
     joined = base.join(firsts, "scheme_code", "inner")
     days = F.datediff(_as_date(as_of), F.col("_launch"))

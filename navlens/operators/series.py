@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from navlens.functions.columns import ratio
+from navlens.functions.columns import arrival_order_key, ratio
 
 KEY = ["scheme_code", "nav_date"]
 
@@ -41,10 +41,9 @@ def valid_prices(prices: DataFrame) -> DataFrame:
     Among the valid rows of a date the latest ``published_at`` wins, then the
     larger nav. Invalid rows (null, unreadable, zero, negative) never take part.
     """
-    picked = (prices.where(F.col("nav") > 0)
-              .groupBy(*KEY)
-              .agg(F.max(F.struct("published_at", "nav")).alias("_pick")))
-    return picked.select(*KEY, F.col("_pick.nav").alias("nav"))
+    return (prices.where(F.col("nav") > 0)
+            .groupBy(*KEY)
+            .agg(F.max_by("nav", arrival_order_key("published_at", "nav")).alias("nav")))
 
 
 def resolved_prices(prices: DataFrame) -> DataFrame:
@@ -53,9 +52,8 @@ def resolved_prices(prices: DataFrame) -> DataFrame:
     The latest ``published_at`` wins, then the larger nav, a null nav lowest. A
     date whose winning row has a null nav keeps a null nav.
     """
-    picked = (prices.groupBy(*KEY)
-              .agg(F.max(F.struct("published_at", "nav")).alias("_pick")))
-    return picked.select(*KEY, F.col("_pick.nav").alias("nav"))
+    return (prices.groupBy(*KEY)
+            .agg(F.max_by("nav", arrival_order_key("published_at", "nav")).alias("nav")))
 
 
 def daily_returns(valid: DataFrame) -> DataFrame:

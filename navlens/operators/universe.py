@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 
 def distinct_schemes(catalogue: DataFrame) -> DataFrame:
-    """One row per scheme code; repeated catalogue rows are exact copies."""
-    return catalogue.dropDuplicates(["scheme_code"])
+    """Distinct catalogue rows: one per scheme code, since repeated rows are exact copies.
+
+    A plain ``distinct`` hashes whole rows with no aggregate buffer, so it
+    never needs the sort that keeping the first row per code would.
+    """
+    return catalogue.distinct()
 
 
 def fund_universe(catalogue: DataFrame, plan: str | None = "Direct",
