@@ -15,19 +15,26 @@ def distinct_schemes(catalogue: DataFrame) -> DataFrame:
     return catalogue.distinct()
 
 
-def fund_universe(catalogue: DataFrame, plan: str | None = "Direct",
-                  option: str | None = "Growth") -> DataFrame:
-    """Active schemes with exactly this plan and option, one row per scheme.
+def cohort_rows(catalogue: DataFrame, plan: str | None = "Direct",
+                option: str | None = "Growth") -> DataFrame:
+    """Catalogue rows of the cohort, repeats kept (enough for a semi-join).
 
-    The match is case- and space-sensitive, and a null plan or option never
-    matches. ``None`` for ``plan`` or ``option`` accepts any value.
+    Active schemes with exactly this plan and option; the match is case- and
+    space-sensitive, and a null plan or option never matches. ``None`` for
+    ``plan`` or ``option`` accepts any value.
     """
     cond = F.col("is_active")
     if plan is not None:
         cond = cond & (F.col("scheme_plan") == F.lit(plan))
     if option is not None:
         cond = cond & (F.col("scheme_option") == F.lit(option))
-    return distinct_schemes(catalogue.where(cond))
+    return catalogue.where(cond)
+
+
+def fund_universe(catalogue: DataFrame, plan: str | None = "Direct",
+                  option: str | None = "Growth") -> DataFrame:
+    """The cohort of ``cohort_rows``, one row per scheme."""
+    return distinct_schemes(cohort_rows(catalogue, plan, option))
 
 
 def eligible_by_category(catalogue: DataFrame, plan: str = "direct", option: str = "growth") -> DataFrame:

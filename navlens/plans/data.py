@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from navlens.operators import metrics, ranking, series
-from navlens.operators.universe import distinct_schemes, fund_universe
+from navlens.operators.universe import cohort_rows, distinct_schemes, fund_universe
 from navlens.sources.tables import read_table, typed_catalogue, typed_prices
 
 DEFAULT_AS_OF = "2026-09-05"
@@ -56,8 +56,13 @@ class FundData:
 
     @cached_property
     def prices(self) -> DataFrame:
-        """Typed feed rows of universe schemes (the semi-join runs before parsing)."""
-        return typed_prices(series.restrict_to(self.feed, self.universe))
+        """Typed feed rows of universe schemes (the semi-join runs before parsing).
+
+        A semi-join never multiplies rows, so it takes the cohort's catalogue
+        rows as they are, without first removing repeated rows.
+        """
+        cohort = cohort_rows(self.catalogue, self.plan, self.option)
+        return typed_prices(series.restrict_to(self.feed, cohort))
 
     # -- shared return series
     @property
