@@ -189,18 +189,29 @@ def monthly_returns(clean: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- investor series
 
-def investor_series_profile(prices: DataFrame, horizons=INVESTOR_HORIZONS) -> DataFrame:
+def investor_series_profile(prices: DataFrame, horizons=INVESTOR_HORIZONS,
+                            periods: int = TRADING_DAYS_PER_YEAR) -> DataFrame:
     """One row per scheme of resolved prices (null navs kept) with end points,
-    horizon matches and drawdown.
-
-    ``latest_nav_date`` is the greatest date with a non-null nav. For each
-    horizon the match (``_h{N}``) is the row with the greatest date on or before
-    the target, whatever its nav. The drawdown skips rows whose running peak is
-    not above 0.
+    horizon matches, drawdown and return statistics.
+
+    ``prices`` holds ``nav`` (the resolved price of each date, possibly null)
+    and, when return statistics are wanted, ``valid_nav`` (the resolved valid
+    price of the date, see ``series.price_picks``). ``latest_nav_date`` is the
+    greatest date with a non-null nav. For each horizon the match (``_h{N}``) is
+    the row with the greatest date on or before the target, whatever its nav.
+    The drawdown skips rows whose running peak is not above 0. Returns link
+    consecutive valid prices; everything comes from one window pass and one
+    aggregate over the same scheme partitioning.
     """
+    if "valid_nav" not in prices.columns:
+        prices = prices.withColumn("valid_nav", F.lit(None).cast("decimal(18,4)"))
     nav_date_if_priced = F.when(F.col("nav").isNotNull(), F.col("nav_date"))
+    before = scheme_window().rowsBetween(Window.unboundedPreceding, -1)
+    prev_valid = F.last("valid_nav", ignorenulls=True).over(before)
     s = (prices.withColumn("latest_nav_date", F.max(nav_date_if_priced).over(_whole_series()))
-         .withColumn("_peak", F.max("nav").over(_up_to_row())))
+         .withColumn("_peak", F.max("nav").over(_up_to_row()))
+         .withColumn("_prev_valid", prev_valid))
+    r = F.when(F.col("valid_nav").isNotNull(), ratio("valid_nav", "_prev_valid") - F.lit(1.0))
     aggs = [_pick(nav_date_if_priced, largest=False).alias("_first"),
             _pick(nav_date_if_priced).alias("_last")]
     for n in horizons:
@@ -208,6 +219,8 @@ def investor_series_profile(prices: DataFrame, horizons=INVESTOR_HORIZONS) -> Da
         aggs.append(_pick(F.when(F.col("nav_date") <= target, F.col("nav_date"))).alias(f"_h{n}"))
     dd = F.when(F.col("nav").isNotNull() & (F.col("_peak") > 0), ratio("nav", "_peak") - F.lit(1.0))
     aggs.append(F.min(dd).alias("maximum_drawdown"))
+    aggs.append(F.count(r).alias("return_observations"))
+    aggs.append((F.stddev_samp(r) * F.lit(math.sqrt(periods))).alias("annualized_volatility"))
     return s.groupBy("scheme_code", "latest_nav_date").agg(*aggs)
 
 
@@ -299,20 +312,16 @@ def fund_performance(prices: DataFrame, universe: DataFrame) -> DataFrame:
     return fund_performance_from_profile(investor_series_profile(prices), universe)
 
 
-def fund_risk(returns: DataFrame, prices: DataFrame | None = None,
-              periods: int = TRADING_DAYS_PER_YEAR, profile: DataFrame | None = None) -> DataFrame:
-    """Return count, annualised volatility and maximum drawdown per scheme with a return.
+def fund_risk_from_profile(profile: DataFrame) -> DataFrame:
+    """Return count, annualised volatility and maximum drawdown per scheme with a return."""
+    return (profile.where(F.col("return_observations") > 0)
+            .select("scheme_code", "return_observations", "annualized_volatility", "maximum_drawdown"))
+
+
+def fund_risk(picks: DataFrame, periods: int = TRADING_DAYS_PER_YEAR) -> DataFrame:
+    """Fund risk from resolved price picks (``nav`` and ``valid_nav`` per date).
 
-    Volatility uses the valid-price return series; the drawdown uses all
-    non-null resolved prices (zero and negative kept), taken from ``profile``
-    when the caller already has the investor series profile.
+    Volatility uses returns between consecutive valid prices; the drawdown uses
+    all non-null resolved prices (zero and negative kept).
     """
-    r = F.col("daily_return")
-    stats = (returns.groupBy("scheme_code")
-             .agg(F.count(r).alias("return_observations"),
-                  (F.stddev_samp(r) * F.lit(math.sqrt(periods))).alias("annualized_volatility"))
-             .where(F.col("return_observations") > 0))
-    prof = profile if profile is not None else investor_series_profile(prices)
-    dd = prof.select("scheme_code", "maximum_drawdown")
-    return stats.join(dd, "scheme_code", "left").select(
-        "scheme_code", "return_observations", "annualized_volatility", "maximum_drawdown")
+    return fund_risk_from_profile(investor_series_profile(picks, periods=periods))

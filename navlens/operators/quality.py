@@ -54,24 +54,36 @@ def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def referential_match(prices: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Total, matched and unmatched price rows against the catalogue's scheme codes."""
-    codes = catalogue.select("scheme_code").distinct().withColumn("_hit", F.lit(1))
-    joined = prices.select("scheme_code").join(codes, "scheme_code", "left")
-    return joined.agg(F.count(F.lit(1)).alias("total_rows"), F.count("_hit").alias("matched_rows")) \
-        .withColumn("unmatched_rows", F.col("total_rows") - F.col("matched_rows"))
+    """Total, matched and unmatched price rows against the catalogue's scheme codes.
+
+    Price rows are counted per scheme first (a partial aggregate), so the join
+    sees one row per scheme code instead of every feed row.
+    """
+    per_code = prices.groupBy("scheme_code").agg(F.count(F.lit(1)).alias("_rows"))
+    codes = catalogue.select("scheme_code").distinct().withColumn("_hit", F.lit(True))
+    joined = per_code.join(codes, "scheme_code", "left")
+    return joined.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("total_rows"),
+        F.coalesce(F.sum(F.when(F.col("_hit"), F.col("_rows"))), F.lit(0)).cast("bigint").alias("matched_rows"),
+    ).withColumn("unmatched_rows", F.col("total_rows") - F.col("matched_rows"))
 
 
 def model_summary(catalogue: DataFrame, prices: DataFrame) -> DataFrame:
-    """Distinct schemes, distinct active schemes and price rows, in one pass."""
-    tagged = (catalogue.select(F.lit(True).alias("_cat"), "scheme_code", "is_active")
-              .unionByName(prices.select(F.lit(False).alias("_cat"),
-                                         F.lit(None).cast("bigint").alias("scheme_code"),
-                                         F.lit(None).cast("boolean").alias("is_active"))))
+    """Distinct schemes, distinct active schemes and price rows.
+
+    Each side is aggregated on its own; the two one-row results are stacked and
+    folded, so no feed row ever reaches a distinct count.
+    """
     code = F.col("scheme_code")
-    return tagged.agg(
-        F.count_distinct(F.when(F.col("_cat"), code)).alias("schemes"),
-        F.count_distinct(F.when(F.col("_cat") & F.col("is_active"), code)).alias("active_schemes"),
-        F.count_if(~F.col("_cat")).alias("price_rows"))
+    cat = catalogue.agg(F.count_distinct(code).alias("schemes"),
+                        F.count_distinct(F.when(F.col("is_active"), code)).alias("active_schemes"),
+                        F.lit(None).cast("bigint").alias("price_rows"))
+    feed = prices.agg(F.lit(None).cast("bigint").alias("schemes"),
+                      F.lit(None).cast("bigint").alias("active_schemes"),
+                      F.count(F.lit(1)).alias("price_rows"))
+    both = cat.unionByName(feed)
+    return both.agg(F.max("schemes").alias("schemes"), F.max("active_schemes").alias("active_schemes"),
+                    F.coalesce(F.max("price_rows"), F.lit(0)).alias("price_rows"))
 
 
 PROFILE_DIMENSIONS = ("amc", "scheme_plan", "scheme_option", "category_group_clean", "is_active")

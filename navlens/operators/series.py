@@ -35,15 +35,28 @@ def restrict_to(prices: DataFrame, schemes: DataFrame) -> DataFrame:
     return prices.join(schemes.select("scheme_code"), "scheme_code", "left_semi")
 
 
+def price_picks(prices: DataFrame) -> DataFrame:
+    """Both resolutions of each (scheme_code, nav_date) in one aggregate.
+
+    ``nav`` is the nav of the latest published row (then the larger nav, a
+    null nav lowest); ``valid_nav`` the same among rows with a nav above 0
+    (null when the date has none). Computing both at once means the feed is
+    scanned and shuffled once for every pipeline that needs either.
+    """
+    key = arrival_order_key("published_at", "nav")
+    return (prices.groupBy(*KEY)
+            .agg(F.max_by("nav", key).alias("nav"),
+                 F.max_by("nav", F.when(F.col("nav") > 0, key)).alias("valid_nav")))
+
+
 def valid_prices(prices: DataFrame) -> DataFrame:
     """Resolved prices above 0: one row per (scheme_code, nav_date).
 
     Among the valid rows of a date the latest ``published_at`` wins, then the
     larger nav. Invalid rows (null, unreadable, zero, negative) never take part.
     """
-    return (prices.where(F.col("nav") > 0)
-            .groupBy(*KEY)
-            .agg(F.max_by("nav", arrival_order_key("published_at", "nav")).alias("nav")))
+    return (price_picks(prices).where(F.col("valid_nav").isNotNull())
+            .select(*KEY, F.col("valid_nav").alias("nav")))
 
 
 def resolved_prices(prices: DataFrame) -> DataFrame:
@@ -52,8 +65,7 @@ def resolved_prices(prices: DataFrame) -> DataFrame:
     The latest ``published_at`` wins, then the larger nav, a null nav lowest. A
     date whose winning row has a null nav keeps a null nav.
     """
-    return (prices.groupBy(*KEY)
-            .agg(F.max_by("nav", arrival_order_key("published_at", "nav")).alias("nav")))
+    return price_picks(prices).select(*KEY, "nav")
 
 
 def daily_returns(valid: DataFrame) -> DataFrame:

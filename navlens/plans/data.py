@@ -73,12 +73,15 @@ class FundData:
 
     @cached_property
     def _computed_returns(self) -> DataFrame:
-        return series.daily_returns(series.valid_prices(self.prices))
+        valid = (self.picks.where(self.picks.valid_nav.isNotNull())
+                 .select("scheme_code", "nav_date", self.picks.valid_nav.alias("nav")))
+        return series.daily_returns(valid)
 
     def with_stored_returns(self, stored: DataFrame) -> "FundData":
         self._returns_override = stored
-        keep = {"feed", "catalogue_raw", "catalogue", "schemes", "universe", "prices", "resolved",
-                "investor_profile", "performance"}
+        keep = {"feed", "catalogue_raw", "catalogue", "schemes", "universe", "prices", "picks", "resolved",
+                "investor_profile", "performance", "risk", "investor_metrics", "rankings", "investor",
+                "enriched"}
         for name in [k for k in self.__dict__ if not k.startswith("_") and k not in keep]:
             if name not in ("spark", "data_dir", "as_of", "plan", "option"):
                 self.__dict__.pop(name, None)
@@ -102,13 +105,18 @@ class FundData:
         return metrics.clean_fund_analytics(self.clean, self.universe)
 
     # -- pipeline B (investor dataset)
+    @cached_property
+    def picks(self) -> DataFrame:
+        """Per (scheme, date): the resolved nav of all rows and of valid rows."""
+        return series.price_picks(self.prices)
+
     @cached_property
     def resolved(self) -> DataFrame:
-        return series.resolved_prices(self.prices)
+        return self.picks.select("scheme_code", "nav_date", "nav")
 
     @cached_property
     def investor_profile(self) -> DataFrame:
-        return metrics.investor_series_profile(self.resolved)
+        return metrics.investor_series_profile(self.picks)
 
     @cached_property
     def performance(self) -> DataFrame:
@@ -116,7 +124,7 @@ class FundData:
 
     @cached_property
     def risk(self) -> DataFrame:
-        return metrics.fund_risk(self.returns, profile=self.investor_profile)
+        return metrics.fund_risk_from_profile(self.investor_profile)
 
     @cached_property
     def investor_metrics(self) -> DataFrame:

@@ -143,15 +143,15 @@ def exclusion_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------- investor analytics (B)
 
 def series_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.series_endpoints(FundData(spark, data_dir).resolved)
+    return metrics.series_endpoints(FundData(spark, data_dir).picks)
 
 
 def horizon_nav(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.horizon_nav(FundData(spark, data_dir).resolved)
+    return metrics.horizon_nav(FundData(spark, data_dir).picks)
 
 
 def cagr_since_inception(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.inception_growth(FundData(spark, data_dir).resolved)
+    return metrics.inception_growth(FundData(spark, data_dir).picks)
 
 
 def fund_performance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from navlens.operators import dashboard, quality, ranking, series, summaries
 from navlens.operators import metrics
@@ -130,25 +129,34 @@ def investor_analytics_job(spark: SparkSession, data_dir: str, out_dir: str) ->
 
     Writes fund_performance, fund_risk, fund_analytics, fund_rankings,
     direct_regular_comparison, growth_idcw_comparison, amc_analytics and
-    investor_fund_dataset; reports metric coverage. The plan/option comparisons
-    run over every active scheme, since the Direct Growth cohort has no
-    Regular or IDCW schemes to compare.
+    investor_fund_dataset; reports metric coverage. The per-scheme series
+    profile is computed once over every active scheme (one pass over the feed)
+    and stored; the Direct Growth results and the plan/option comparisons,
+    which need the wider cohort, are both derived from it.
     """
-    fd = _stored_returns(spark, data_dir, out_dir)
-    base = _write(spark, out_dir, {"fund_performance": fd.performance, "fund_risk": fd.risk})
+    fd = FundData(spark, data_dir)
+    wide = FundData(spark, data_dir, plan=None, option=None)
+    profile = _write(spark, out_dir, {"fund_series_profile": wide.investor_profile}) \
+        .tables["fund_series_profile"]
+    cohort = profile.join(fd.universe.select("scheme_code"), "scheme_code", "left_semi")
+    base = _write(spark, out_dir, {
+        "fund_performance": metrics.fund_performance_from_profile(profile, fd.universe),
+        "fund_risk": metrics.fund_risk_from_profile(cohort),
+    })
     perf, risk = base.tables["fund_performance"], base.tables["fund_risk"]
     analytics = ranking.investor_metrics(perf, risk)
     ranked = _write(spark, out_dir, {"fund_analytics": analytics,
                                      "fund_rankings": ranking.fund_rankings(analytics)})
     rankings = ranked.tables["fund_rankings"]
     investor = ranking.investor_dataset(rankings)
-    wide = FundData(spark, data_dir, plan=None, option=None)
+    wide_perf = metrics.fund_performance_from_profile(profile, wide.universe)
     res = _write(spark, out_dir, {
         "investor_fund_dataset": investor,
-        "direct_regular_comparison": summaries.direct_regular_comparison(wide.performance),
-        "growth_idcw_comparison": summaries.growth_idcw_comparison(wide.performance),
-        "amc_analytics": summaries.amc_analytics(investor),
-    }, {})
+        "direct_regular_comparison": summaries.direct_regular_comparison(wide_perf),
+        "growth_idcw_comparison": summaries.growth_idcw_comparison(wide_perf),
+    })
+    res.tables.update(_write(spark, out_dir, {
+        "amc_analytics": summaries.amc_analytics(res.tables["investor_fund_dataset"])}).tables)
     res.tables.update(base.tables)
     res.tables.update(ranked.tables)
     res.reports.update(_write(spark, out_dir, {}, {
