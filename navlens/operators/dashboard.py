@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from navlens.functions.columns import ratio, round_half_up
+from navlens.operators.groupwise import join_on_groups, peer_ranks
 from navlens.operators.topk import top_k
 
 HORIZONS = (("1Y", "nav_1y_ago", 1), ("3Y", "nav_3y_ago", 3), ("5Y", "nav_5y_ago", 5))
@@ -32,16 +33,21 @@ def return_by_horizon(funds: DataFrame) -> DataFrame:
 
 
 def fund_vs_category(by_horizon: DataFrame, funds: DataFrame) -> DataFrame:
-    """Each fund's horizon return beside its category group's mean and its rank."""
+    """Each fund's horizon return beside its category group's mean and its rank.
+
+    The group mean is an aggregate joined back and the rank is computed by
+    ``groupwise.peer_ranks``, so no category group is gathered in one task.
+    """
     attrs = funds.select("scheme_code", "scheme_name", "amc", "category_group_clean", "fund_age_tier")
     x = by_horizon.join(attrs, "scheme_code", "inner")
-    peers = Window.partitionBy("category_group_clean", "horizon")
-    x = x.withColumn("category_return", F.avg("fund_return").over(peers))
-    rank = F.rank().over(peers.orderBy(F.col("fund_return").desc_nulls_last())).cast("bigint")
+    group = ["category_group_clean", "horizon"]
+    means = x.groupBy(*group).agg(F.avg("fund_return").alias("category_return"))
+    x = join_on_groups(x, means, group)
+    x = peer_ranks(x, ["scheme_code", "horizon"], group, [("category_rank", "fund_return", True)])
     return x.select("scheme_code", "horizon", "scheme_name", "amc", "category_group_clean",
                     "fund_age_tier", "fund_return", "category_return",
                     (F.col("fund_return") - F.col("category_return")).alias("difference"),
-                    rank.alias("category_rank"))
+                    "category_rank")
 
 
 def overview_kpis(funds: DataFrame) -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from navlens.operators.groupwise import peer_ranks
 from navlens.operators.metrics import FUND_PERFORMANCE_COLUMNS
 
 PEER_GROUP = ["category_group_clean", "category"]
@@ -44,8 +45,14 @@ def investor_metrics(performance: DataFrame, risk: DataFrame) -> DataFrame:
     return risk_adjusted_ratios(joined).select(*INVESTOR_BASE_COLUMNS)
 
 
-def _peer_rank(order: Column) -> Column:
-    return F.rank().over(Window.partitionBy(*PEER_GROUP).orderBy(order)).cast("bigint")
+# Peer ranks: (output column, metric, best is highest).
+RANK_SPECS = (
+    ("return_rank_3y", "cagr_3y", True),
+    ("return_rank_5y", "cagr_5y", True),
+    ("volatility_rank", "annualized_volatility", False),
+    ("drawdown_rank", "maximum_drawdown", True),
+    ("risk_adjusted_rank", "return_volatility_ratio", True),
+)
 
 
 def fund_rankings(metrics: DataFrame) -> DataFrame:
@@ -53,14 +60,10 @@ def fund_rankings(metrics: DataFrame) -> DataFrame:
 
     Missing values sort last and tie with each other. The composite score is the
     sum of the 3-year, 5-year, volatility and drawdown ranks (lower is better).
+    Ranks are exact and computed without gathering a whole peer group in one
+    task (see ``groupwise.peer_ranks``).
     """
-    ranked = (metrics
-              .withColumn("return_rank_3y", _peer_rank(F.col("cagr_3y").desc_nulls_last()))
-              .withColumn("return_rank_5y", _peer_rank(F.col("cagr_5y").desc_nulls_last()))
-              .withColumn("volatility_rank", _peer_rank(F.col("annualized_volatility").asc_nulls_last()))
-              .withColumn("drawdown_rank", _peer_rank(F.col("maximum_drawdown").desc_nulls_last()))
-              .withColumn("risk_adjusted_rank",
-                          _peer_rank(F.col("return_volatility_ratio").desc_nulls_last())))
+    ranked = peer_ranks(metrics, ["scheme_code"], PEER_GROUP, list(RANK_SPECS))
     score = (F.col("return_rank_3y") + F.col("return_rank_5y") + F.col("volatility_rank")
              + F.col("drawdown_rank"))
     return ranked.withColumn("composite_score", score.cast("bigint")).select(*RANKING_COLUMNS)
@@ -68,8 +71,9 @@ def fund_rankings(metrics: DataFrame) -> DataFrame:
 
 def investor_dataset(rankings: DataFrame) -> DataFrame:
     """Rankings plus ``overall_category_rank`` by composite score within the peer group."""
-    overall = _peer_rank(F.col("composite_score").asc_nulls_last())
-    return rankings.withColumn("overall_category_rank", overall).select(*INVESTOR_COLUMNS)
+    ranked = peer_ranks(rankings, ["scheme_code"], PEER_GROUP,
+                        [("overall_category_rank", "composite_score", False)])
+    return ranked.select(*INVESTOR_COLUMNS)
 
 
 def age_tier(days: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navlens.functions.columns import round_half_up
+from navlens.operators.groupwise import group_medians, join_on_groups
 
 GROUPS = (("equity_schemes", "Equity Scheme"), ("debt_schemes", "Debt Scheme"),
           ("hybrid_schemes", "Hybrid Scheme"), ("other_schemes", "Other Scheme"))
@@ -46,14 +47,18 @@ def direct_regular_comparison(analytics: DataFrame) -> DataFrame:
     direct = F.col("scheme_plan") == F.lit("Direct")
     regular = F.col("scheme_plan") == F.lit("Regular")
     cagr = F.col("cagr_3y")
-    return rows.groupBy("category_group_clean", "category", "category_sub").agg(
+    group = ["category_group_clean", "category", "category_sub"]
+    out = rows.groupBy(*group).agg(
         F.count_distinct(F.when(direct, F.col("scheme_code"))).alias("direct_schemes"),
         F.count_distinct(F.when(regular, F.col("scheme_code"))).alias("regular_schemes"),
         F.avg(F.when(direct, cagr)).alias("avg_direct_3y_cagr"),
         F.avg(F.when(regular, cagr)).alias("avg_regular_3y_cagr"),
-        F.median(F.when(direct, cagr)).alias("median_direct_3y_cagr"),
-        F.median(F.when(regular, cagr)).alias("median_regular_3y_cagr"),
     )
+    out = join_on_groups(out, group_medians(rows.where(direct), group, "cagr_3y", "median_direct_3y_cagr"), group)
+    out = join_on_groups(out, group_medians(rows.where(regular), group, "cagr_3y", "median_regular_3y_cagr"),
+                         group)
+    return out.select(*group, "direct_schemes", "regular_schemes", "avg_direct_3y_cagr",
+                      "avg_regular_3y_cagr", "median_direct_3y_cagr", "median_regular_3y_cagr")
 
 
 def growth_idcw_comparison(analytics: DataFrame) -> DataFrame:
@@ -82,24 +87,32 @@ def amc_analytics(analytics: DataFrame) -> DataFrame:
             F.when(F.col("category_group_clean") == F.lit(label), code)).alias(name))
     aggs += [
         F.avg("cagr_3y").alias("average_3y_cagr"),
-        F.median("cagr_3y").alias("median_3y_cagr"),
         F.avg("annualized_volatility").alias("average_volatility"),
         F.avg("maximum_drawdown").alias("average_maximum_drawdown"),
         F.stddev_samp("cagr_3y").alias("cagr_consistency_spread"),
     ]
-    return rows.groupBy("amc").agg(*aggs)
+    out = join_on_groups(rows.groupBy("amc").agg(*aggs),
+                         group_medians(rows, ["amc"], "cagr_3y", "median_3y_cagr"), ["amc"])
+    return out.select("amc", "total_schemes", "active_schemes", *[n for n, _ in GROUPS], "average_3y_cagr",
+                      "median_3y_cagr", "average_volatility", "average_maximum_drawdown",
+                      "cagr_consistency_spread")
 
 
 def category_distribution(analytics: DataFrame) -> DataFrame:
     """Per category group: schemes, active schemes, mean and median 3-year CAGR and
     mean volatility, in percent to 2 places."""
-    return analytics.groupBy("category_group_clean").agg(
+    group = ["category_group_clean"]
+    out = analytics.groupBy(*group).agg(
         F.count(F.lit(1)).alias("schemes"),
         F.count_if(F.col("is_active")).alias("active_schemes"),
         round_half_up(F.avg("cagr_3y") * 100, 2).alias("average_3y_cagr_pct"),
-        round_half_up(F.median("cagr_3y") * 100, 2).alias("median_3y_cagr_pct"),
         round_half_up(F.avg("annualized_volatility") * 100, 2).alias("average_volatility_pct"),
     )
+    medians = group_medians(analytics, group, "cagr_3y", "_median")
+    out = join_on_groups(out, medians, group)
+    return out.select(*group, "schemes", "active_schemes", "average_3y_cagr_pct",
+                      round_half_up(F.col("_median") * 100, 2).alias("median_3y_cagr_pct"),
+                      "average_volatility_pct")
 
 
 def approx_category_cagr_medians(analytics: DataFrame, accuracy: int = 10000) -> DataFrame:
