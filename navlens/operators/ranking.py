@@ -123,6 +123,12 @@ def age_tier_counts(enriched: DataFrame) -> DataFrame:
             .orderBy("tier_order"))
 
 
-def exclude_listed(funds: DataFrame, excluded: DataFrame) -> DataFrame:
-    """Funds whose scheme is not in the excluded list (ranks are not recomputed)."""
+def exclude_listed(funds: DataFrame, excluded) -> DataFrame:
+    """Funds whose scheme is not excluded (ranks are not recomputed).
+
+    ``excluded`` is a DataFrame with ``scheme_code`` or a list of scheme codes.
+    """
+    if not isinstance(excluded, DataFrame):
+        codes = [int(c) for c in excluded]
+        return funds.where(~F.col("scheme_code").isin(codes)) if codes else funds
     return funds.join(excluded.select("scheme_code"), "scheme_code", "left_anti")
