@@ -110,6 +110,20 @@ def clean_returns(returns: DataFrame, excluded: DataFrame) -> DataFrame:
     return returns.join(excluded.select("scheme_code"), "scheme_code", "left_anti")
 
 
+def drop_broken_schemes(returns: DataFrame, bands=BREAK_BANDS) -> DataFrame:
+    """The return series without any scheme that has a break, in one window pass.
+
+    Equivalent to ``clean_returns(returns, excluded_schemes(nav_breaks(returns)))``
+    but computed on the series' own scheme partitioning: a whole-scheme
+    ``max`` of the break flag, so there is no second pass over the series and
+    no list of schemes to ship to every task.
+    """
+    r = ratio("nav", "previous_nav")
+    flag = (F.col("previous_nav").isNotNull() & break_type(r, bands).isNotNull()).cast("int")
+    broken = F.max(flag).over(Window.partitionBy("scheme_code"))
+    return returns.withColumn("_broken", broken).where(F.col("_broken") == 0).drop("_broken")
+
+
 def break_type_summary(breaks: DataFrame) -> DataFrame:
     """Events and distinct schemes per break type."""
     return (breaks.groupBy("break_type")

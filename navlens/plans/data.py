@@ -97,7 +97,7 @@ class FundData:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return series.clean_returns(self.returns, self.excluded)
+        return series.drop_broken_schemes(self.returns)
 
     # -- pipeline A (break-free series)
     @cached_property
