@@ -66,3 +66,13 @@ def test_series_profile_shuffles_prices_once_by_scheme(spark, sf001):
     by_key = [ln for ln in plan.splitlines() if "Exchange hashpartitioning(scheme_code" in ln
               and "nav_date" in ln]
     assert len(by_scheme) == 1 and len(by_key) == 1
+
+
+def test_clean_analytics_shuffles_the_feed_once_each_way(spark, sf001):
+    """Dedupe on (scheme, date), then one exchange on scheme serves the return
+    window, the break check, the profile windows and the aggregate."""
+    import re
+    plan = plan_text(FundData(spark, sf001).clean_analytics)
+    by_key = re.findall(r"Exchange hashpartitioning\(scheme_code#\d+L, nav_date#\d+, \d+\)", plan)
+    by_scheme = re.findall(r"Exchange hashpartitioning\(scheme_code#\d+L, \d+\)", plan)
+    assert len(by_key) == 1 and len(by_scheme) == 1
