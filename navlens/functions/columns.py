@@ -6,8 +6,6 @@ code generation; none of them evaluates Python per row.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -79,20 +77,3 @@ def round_half_up(c: Column | str, places: int) -> Column:
     """Round to ``places`` decimals, halves away from zero."""
     return F.round(_col(c), places)
 
-
-_NAV_SHIFT = Decimal(10 ** 18 + 1)
-_MICROS_SCALE = Decimal(10 ** 19)
-
-
-def arrival_order_key(published_at: Column | str, nav: Column | str) -> Column:
-    """One fixed-width number that orders rows by ``published_at``, then by nav.
-
-    A null nav sorts below every price of the same instant. The key is a
-    ``decimal(38,0)``: ``micros * 10^19 + (nav * 10^4 + 10^18 + 1)`` (0 for a
-    null nav), exact for any ``decimal(18,4)`` nav. Being fixed-width, it lets
-    ``max_by(nav, key)`` run as a hash aggregate with a map-side partial
-    combine instead of sorting the whole feed.
-    """
-    shifted = (_col(nav) * F.lit(10000)).cast("decimal(20,0)") + F.lit(_NAV_SHIFT)
-    micros = F.unix_micros(_col(published_at)).cast("decimal(18,0)")
-    return micros * F.lit(_MICROS_SCALE) + F.coalesce(shifted, F.lit(Decimal(0)))

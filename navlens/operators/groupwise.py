@@ -34,15 +34,16 @@ def largest_group(df: DataFrame, group: list[str]) -> int:
 
 
 def _stored(df: DataFrame) -> DataFrame:
-    """The input, checkpointed to the shared checkpoint folder.
+    """The input, written once as a stage table in the shared folder and read back.
 
     The operators below read their input several times (bounds, counts, rows);
-    a reliable checkpoint computes it once, survives executor loss, and keeps
-    the plan from growing when such operators are stacked.
+    storing it computes it once, survives executor loss, and keeps the plan
+    from growing when such operators are stacked.
     """
-    from navlens.session import shared_dir
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    from navlens.session import run_dir
+    path = run_dir(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def join_on_groups(left: DataFrame, right: DataFrame, cols: list[str], how: str = "left") -> DataFrame:

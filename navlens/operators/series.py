@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from navlens.functions.columns import arrival_order_key, ratio
+from navlens.functions.columns import ratio
 
 KEY = ["scheme_code", "nav_date"]
 
@@ -41,12 +41,14 @@ def price_picks(prices: DataFrame) -> DataFrame:
     ``nav`` is the nav of the latest published row (then the larger nav, a
     null nav lowest); ``valid_nav`` the same among rows with a nav above 0
     (null when the date has none). Computing both at once means the feed is
-    scanned and shuffled once for every pipeline that needs either.
+    scanned and shuffled once for every pipeline that needs either. The
+    aggregate combines map-side before the shuffle, so repeated rows collapse
+    where they are read.
     """
-    key = arrival_order_key("published_at", "nav")
+    row = F.struct("published_at", "nav")
     return (prices.groupBy(*KEY)
-            .agg(F.max_by("nav", key).alias("nav"),
-                 F.max_by("nav", F.when(F.col("nav") > 0, key)).alias("valid_nav")))
+            .agg(F.max(row).alias("_all"), F.max(F.when(F.col("nav") > 0, row)).alias("_valid"))
+            .select(*KEY, F.col("_all.nav").alias("nav"), F.col("_valid.nav").alias("valid_nav")))
 
 
 def valid_prices(prices: DataFrame) -> DataFrame:

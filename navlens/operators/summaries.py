@@ -54,9 +54,11 @@ def direct_regular_comparison(analytics: DataFrame) -> DataFrame:
         F.avg(F.when(direct, cagr)).alias("avg_direct_3y_cagr"),
         F.avg(F.when(regular, cagr)).alias("avg_regular_3y_cagr"),
     )
-    out = join_on_groups(out, group_medians(rows.where(direct), group, "cagr_3y", "median_direct_3y_cagr"), group)
-    out = join_on_groups(out, group_medians(rows.where(regular), group, "cagr_3y", "median_regular_3y_cagr"),
-                         group)
+    per_plan = group_medians(rows.where(direct | regular), group + ["scheme_plan"], "cagr_3y", "_m")
+    medians = per_plan.groupBy(*group).agg(
+        F.max(F.when(F.col("scheme_plan") == F.lit("Direct"), F.col("_m"))).alias("median_direct_3y_cagr"),
+        F.max(F.when(F.col("scheme_plan") == F.lit("Regular"), F.col("_m"))).alias("median_regular_3y_cagr"))
+    out = join_on_groups(out, medians, group)
     return out.select(*group, "direct_schemes", "regular_schemes", "avg_direct_3y_cagr",
                       "avg_regular_3y_cagr", "median_direct_3y_cagr", "median_regular_3y_cagr")
 

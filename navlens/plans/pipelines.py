@@ -39,7 +39,7 @@ def _write(spark: SparkSession, out_dir: str, tables: dict[str, DataFrame],
 
 
 def build_data_model(spark: SparkSession, data_dir: str, out_dir: str) -> JobResult:
-    """Typed price and catalogue tables, with key and reference checks.
+    """Typed price and catalogue tables, with key and referential checks.
 
     Reports: repeated catalogue scheme codes; matched and unmatched price rows;
     scheme, active-scheme and price-row counts.

@@ -5,7 +5,6 @@ import math
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from navlens.operators import dashboard, metrics, ranking, series, summaries
 from navlens.operators.investigate import break_context

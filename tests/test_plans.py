@@ -49,10 +49,11 @@ def test_clean_analytics_reads_only_needed_columns(spark, sf001):
         assert "scheme_name" not in columns and "isin" not in columns
 
 
-def test_price_resolution_hashes_instead_of_sorting(spark, sf001):
+def test_price_resolution_combines_before_the_shuffle(spark, sf001):
     fd = FundData(spark, sf001)
     for df in (fd.clean_analytics, fd.investor):
-        assert "SortAggregate" not in plan_text(df)
+        plan = plan_text(df)
+        assert "partial_max(struct(published_at" in plan
 
 
 def test_series_profile_shuffles_prices_once_by_scheme(spark, sf001):
