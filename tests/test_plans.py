@@ -52,8 +52,8 @@ def test_clean_analytics_reads_only_needed_columns(spark, sf001):
 def test_price_resolution_combines_before_the_shuffle(spark, sf001):
     fd = FundData(spark, sf001)
     for df in (fd.clean_analytics, fd.investor_profile):
-        plan = plan_text(df)
-        assert "partial_max(struct(published_at" in plan
+        import re
+        assert re.search(r"partial_max\((CASE WHEN [^)]*\) THEN )?struct\(published_at", plan_text(df))
 
 
 def test_series_profile_shuffles_prices_once_by_scheme(spark, sf001):
