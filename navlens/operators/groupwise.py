@@ -33,7 +33,7 @@ def largest_group(df: DataFrame, group: list[str]) -> int:
     return int(row[0] or 0)
 
 
-def _stored(df: DataFrame) -> DataFrame:
+def store_stage(df: DataFrame) -> DataFrame:
     """The input, written once as a stage table in the shared folder and read back.
 
     The operators below read their input several times (bounds, counts, rows);
@@ -99,7 +99,7 @@ def peer_ranks(df: DataFrame, key: list[str], group: list[str], specs: list[tupl
     beyond, all ranks are computed in one bucketed pass over a long form of the
     table and joined back once.
     """
-    df = _stored(df)
+    df = store_stage(df)
     if largest_group(df, group) <= max_group_rows:
         for out, value, descending in specs:
             order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
@@ -136,7 +136,7 @@ def group_medians(df: DataFrame, group: list[str], value: str, out: str,
     ones find the middle positions through value buckets, so no task holds a
     whole group.
     """
-    rows = _stored(df.where(F.col(value).isNotNull()).select(*group, F.col(value).cast("double").alias("_v")))
+    rows = store_stage(df.where(F.col(value).isNotNull()).select(*group, F.col(value).cast("double").alias("_v")))
     if largest_group(rows, group) <= max_group_rows:
         return rows.groupBy(*group).agg(F.median("_v").alias(out))
     rows = rows.withColumn("_flag", F.when(F.isnan("_v"), 1).otherwise(0)) \

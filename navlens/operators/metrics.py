@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from navlens.functions.columns import growth_rate, ratio, years_before
-from navlens.operators.series import scheme_window
+from navlens.operators.series import BREAK_BANDS, break_type, scheme_window
 
 TRADING_DAYS_PER_YEAR = 252
 CLEAN_HORIZONS = (1, 3, 5, 10)
@@ -200,8 +200,9 @@ def investor_series_profile(prices: DataFrame, horizons=INVESTOR_HORIZONS,
     greatest date with a non-null nav. For each horizon the match (``_h{N}``) is
     the row with the greatest date on or before the target, whatever its nav.
     The drawdown skips rows whose running peak is not above 0. Returns link
-    consecutive valid prices; everything comes from one window pass and one
-    aggregate over the same scheme partitioning.
+    consecutive valid prices, and ``has_break`` flags a scheme with a unit break
+    between them; everything comes from one window pass and one aggregate over
+    the same scheme partitioning.
     """
     if "valid_nav" not in prices.columns:
         prices = prices.withColumn("valid_nav", F.lit(None).cast("decimal(18,4)"))
@@ -221,6 +222,9 @@ def investor_series_profile(prices: DataFrame, horizons=INVESTOR_HORIZONS,
     aggs.append(F.min(dd).alias("maximum_drawdown"))
     aggs.append(F.count(r).alias("return_observations"))
     aggs.append((F.stddev_samp(r) * F.lit(math.sqrt(periods))).alias("annualized_volatility"))
+    jump = ratio("valid_nav", "_prev_valid")
+    is_break = F.col("_prev_valid").isNotNull() & break_type(jump, BREAK_BANDS).isNotNull()
+    aggs.append(F.coalesce(F.max(is_break), F.lit(False)).alias("has_break"))
     return s.groupBy("scheme_code", "latest_nav_date").agg(*aggs)
 
 

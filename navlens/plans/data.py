@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from navlens.operators import metrics, ranking, series
+from navlens.operators.groupwise import store_stage
 from navlens.operators.universe import cohort_rows, distinct_schemes, fund_universe
 from navlens.sources.tables import read_table, typed_catalogue, typed_prices
 
@@ -116,7 +117,12 @@ class FundData:
 
     @cached_property
     def investor_profile(self) -> DataFrame:
-        return metrics.investor_series_profile(self.picks)
+        """The per-scheme investor profile, stored once as a stage table.
+
+        Performance, risk and the dashboard's break exclusion all read it, so
+        the feed is scanned once for the whole investor chain.
+        """
+        return store_stage(metrics.investor_series_profile(self.picks))
 
     @cached_property
     def performance(self) -> DataFrame:
@@ -144,4 +150,5 @@ class FundData:
 
     @cached_property
     def dashboard(self) -> DataFrame:
-        return ranking.exclude_listed(self.enriched, self.excluded)
+        broken = self.investor_profile.where("has_break").select("scheme_code")
+        return ranking.exclude_listed(self.enriched, broken)

@@ -136,7 +136,7 @@ def investor_analytics_job(spark: SparkSession, data_dir: str, out_dir: str) ->
     """
     fd = FundData(spark, data_dir)
     wide = FundData(spark, data_dir, plan=None, option=None)
-    profile = _write(spark, out_dir, {"fund_series_profile": wide.investor_profile}) \
+    profile = _write(spark, out_dir, {"fund_series_profile": metrics.investor_series_profile(wide.picks)}) \
         .tables["fund_series_profile"]
     cohort = profile.join(fd.universe.select("scheme_code"), "scheme_code", "left_semi")
     base = _write(spark, out_dir, {

@@ -50,8 +50,9 @@ def test_clean_analytics_reads_only_needed_columns(spark, sf001):
 
 
 def test_price_resolution_combines_before_the_shuffle(spark, sf001):
+    from navlens.operators import metrics
     fd = FundData(spark, sf001)
-    for df in (fd.clean_analytics, fd.investor_profile):
+    for df in (fd.clean_analytics, metrics.investor_series_profile(fd.picks)):
         import re
         assert re.search(r"partial_max\((CASE WHEN [^)]*\) THEN )?struct\(published_at", plan_text(df))
 
