@@ -20,6 +20,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from navlens.session import stage_table
+
 DEFAULT_BUCKETS = 32
 DEFAULT_ACCURACY = 1000
 # Largest group, in rows, that one task sorts or buffers directly; beyond it
@@ -33,19 +35,6 @@ def largest_group(df: DataFrame, group: list[str]) -> int:
     return int(row[0] or 0)
 
 
-def store_stage(df: DataFrame) -> DataFrame:
-    """The input, written once as a stage table in the shared folder and read back.
-
-    The operators below read their input several times (bounds, counts, rows);
-    storing it computes it once, survives executor loss, and keeps the plan
-    from growing when such operators are stacked.
-    """
-    from navlens.session import run_dir
-    path = run_dir(df.sparkSession, "stage")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def join_on_groups(left: DataFrame, right: DataFrame, cols: list[str], how: str = "left") -> DataFrame:
     """Join on ``cols`` treating null as a value of its own (null matches null)."""
     renamed = right.select(*[F.col(c).alias(f"_j_{c}") for c in cols],
@@ -99,7 +88,7 @@ def peer_ranks(df: DataFrame, key: list[str], group: list[str], specs: list[tupl
     beyond, all ranks are computed in one bucketed pass over a long form of the
     table and joined back once.
     """
-    df = store_stage(df)
+    df = stage_table(df)
     if largest_group(df, group) <= max_group_rows:
         for out, value, descending in specs:
             order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
@@ -136,7 +125,7 @@ def group_medians(df: DataFrame, group: list[str], value: str, out: str,
     ones find the middle positions through value buckets, so no task holds a
     whole group.
     """
-    rows = store_stage(df.where(F.col(value).isNotNull()).select(*group, F.col(value).cast("double").alias("_v")))
+    rows = stage_table(df.where(F.col(value).isNotNull()).select(*group, F.col(value).cast("double").alias("_v")))
     if largest_group(rows, group) <= max_group_rows:
         return rows.groupBy(*group).agg(F.median("_v").alias(out))
     rows = rows.withColumn("_flag", F.when(F.isnan("_v"), 1).otherwise(0)) \

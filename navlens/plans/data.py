@@ -7,8 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from navlens.operators import metrics, ranking, series
-from navlens.operators.groupwise import store_stage
 from navlens.operators.universe import cohort_rows, distinct_schemes, fund_universe
+from navlens.session import stage_table
 from navlens.sources.tables import read_table, typed_catalogue, typed_prices
 
 DEFAULT_AS_OF = "2026-09-05"
@@ -122,7 +122,7 @@ class FundData:
         Performance, risk and the dashboard's break exclusion all read it, so
         the feed is scanned once for the whole investor chain.
         """
-        return store_stage(metrics.investor_series_profile(self.picks))
+        return stage_table(metrics.investor_series_profile(self.picks))
 
     @cached_property
     def performance(self) -> DataFrame:

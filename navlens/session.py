@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Dates are calendar dates and timestamps are UTC.
 DEFAULT_CONF = {
@@ -56,3 +56,18 @@ def run_dir(spark: SparkSession, name: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stage_table(df: DataFrame, name: str = "stage") -> DataFrame:
+    """The rows of ``df``, written once as Parquet in the shared folder and read back.
+
+    Use it for a table that is read several times: it is computed once, survives
+    the loss of executors, and keeps plans short. The folder is deleted when the
+    session's JVM ends, so the returned frame stays readable until then.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
