@@ -193,17 +193,20 @@ def nesting_check_job(enriched: DataFrame, out_dir: str) -> JobResult:
 def logo_job(spark: SparkSession, data_dir: str, out_dir: str, resume_from: str | None = None) -> JobResult:
     """Pick and verify a logo per fund house and write the mapping as CSV.
 
-    ``resume_from`` is an earlier run's mapping CSV; its rows replace the
-    fund-house table, so houses already marked SUCCESS are skipped. Reports the
-    total and the count per status.
+    ``resume_from`` is an earlier run's mapping CSV. Its rows replace the fund-house
+    table and hold what that run took from the history, so houses marked SUCCESS
+    keep their logo and are not parsed again. Reports the total and the count per
+    status.
     """
     mapping = (read_csv_table(spark, resume_from).select("amc", "domain", "logo_url", "status")
                if resume_from else read_table(spark, data_dir, "fund_houses"))
-    result = logo_mapping(mapping, read_table(spark, data_dir, "logo_history"),
+    history = read_table(spark, data_dir, "logo_history")
+    result = logo_mapping(mapping, history.limit(0) if resume_from else history,
                           read_table(spark, data_dir, "fetched_pages"),
                           read_table(spark, data_dir, "image_responses"))
-    csv_path = write_csv_table(result, f"{out_dir.rstrip('/')}/amc_logo_mapping")
-    written = read_csv_table(spark, csv_path)
+    stored = export_tables({"table": result}, f"{out_dir.rstrip('/')}/amc_logo_mapping_parquet")
+    written = spark.read.parquet(stored["table"])
+    write_csv_table(written, f"{out_dir.rstrip('/')}/amc_logo_mapping")
     reports = export_tables({"logo_status_summary": logo_status_summary(written)},
                             f"{out_dir.rstrip('/')}/reports")
     return JobResult(out_dir, {"amc_logo_mapping": written},

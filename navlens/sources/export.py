@@ -20,12 +20,17 @@ def export_tables(tables: Mapping[str, DataFrame], out_dir: str) -> dict[str, st
     return paths
 
 
+# Keep text as it is: empty text apart from null, and spaces at either end.
+_EXACT_TEXT = {"header": True, "encoding": "UTF-8", "nullValue": "\\N", "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv_table(df: DataFrame, path: str) -> str:
     """Write a small result as UTF-8 CSV with a header row (one part file)."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
+    df.coalesce(1).write.mode("overwrite").options(**_EXACT_TEXT).csv(path)
     return path
 
 
 def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV table with a header row; every column is text."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return spark.read.options(**_EXACT_TEXT).csv(path)

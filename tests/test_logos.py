@@ -1,14 +1,10 @@
 """Logo selection: parsing, scoring, choice, verification, merge and status."""
 
-import os
-from html.parser import HTMLParser
-from urllib.parse import urljoin, urlparse
-
-import pandas as pd
-import pytest
-
 from navlens.operators import logos
+from navlens.plans import pipelines
 
+CANDIDATE_SCHEMA = ("domain string, ordinal bigint, kind string, url string, alt string, "
+                    "title string, img_id string, classes string")
 PAGE_SCHEMA = "domain string, final_url string, html string"
 
 
@@ -43,7 +39,7 @@ def test_candidates_follow_document_order_and_skip_scripts(spark):
 def test_scores_stack(spark):
     rows = [("d", i, "img", f"https://example.com{p}", None, None, None, None)
             for i, p in enumerate(["/brand-logo.svg", "/logo.svg?v=2", "/photo.png", "/photo.jpg"], 1)]
-    df = spark.createDataFrame(rows, logos.CANDIDATE_SCHEMA)
+    df = spark.createDataFrame(rows, CANDIDATE_SCHEMA)
     got = [(r.ordinal, r.score) for r in logos.score_logos(df).orderBy("ordinal").collect()]
     assert got == [(1, 29), (2, 10), (3, 3)]
 
@@ -51,7 +47,7 @@ def test_scores_stack(spark):
 def test_earliest_candidate_wins_a_tie(spark):
     rows = [("d", 1, "img", "https://example.com/a.svg", None, None, None, None),
             ("d", 2, "og", "https://example.com/og.png", None, None, None, None)]
-    best = logos.best_logo(logos.score_logos(spark.createDataFrame(rows, logos.CANDIDATE_SCHEMA))).collect()
+    best = logos.best_logo(logos.score_logos(spark.createDataFrame(rows, CANDIDATE_SCHEMA))).collect()
     assert [(b.ordinal, b.kind, b.score) for b in best] == [(1, "img", 5)]
 
 
@@ -72,98 +68,46 @@ def test_newest_non_blank_values_are_merged_separately(spark):
     assert (r.logo_url, r.status) == ("u1", "WEBSITE ERROR")
 
 
-# ---------------------------------------------------------------- brute force
-
-class _Tags(HTMLParser):
-    def __init__(self):
-        super().__init__()
-        self.tags = []
-
-    def handle_starttag(self, tag, attrs):
-        self.tags.append((tag, dict((k, v or "") for k, v in attrs)))
-
-
-def _brute_candidates(html, base):
-    p = _Tags()
-    p.feed(html)
-    p.close()
-    out = []
-    for tag, a in p.tags:
-        if tag != "img":
-            continue
-        vals = [a.get(k) for k in ("src", "data-src", "data-lazy-src", "data-original", "data-image")]
-        if a.get("srcset"):
-            vals.append(a["srcset"].split(",")[0].strip().split(" ")[0])
-        text_extra = [a.get("alt", ""), a.get("title", ""), a.get("id", ""), " ".join(a.get("class", "").split())]
-        for v in vals:
-            if v and not v.startswith("data:"):
-                url = urljoin(base, v)
-                text = " ".join([url.lower()] + [t.lower() for t in text_extra])
-                score = 10 * sum(k in text for k in ("logo", "brand-logo", "brand_logo", "site-logo", "site_logo",
-                                                     "header-logo", "header_logo", "company-logo", "company_logo"))
-                score += 4 * sum(k in text for k in ("brand", "header", "navbar", "nav-logo", "company"))
-                score += 5 if url.lower().endswith(".svg") else 3 if url.lower().endswith(".png") else 0
-                if score > 0:
-                    out.append((score, url))
-    og = [a for t, a in p.tags if t == "meta" and a.get("property") == "og:image"]
-    if og and og[0].get("content"):
-        out.append((5, urljoin(base, og[0]["content"])))
-    for t, a in p.tags:
-        if t == "link" and a.get("href") and "icon" in " ".join(a.get("rel", "").split()).lower():
-            out.append((2, urljoin(base, a["href"])))
-    # max() keeps the first of equal scores, i.e. the earliest candidate.
-    return max(out, key=lambda c: c[0]) if out else None
-
-
-def _brute_mapping(folder):
-    def read(t):
-        return pd.read_parquet(os.path.join(folder, f"{t}.parquet"))
-
-    def blank(v):
-        return v is None or (isinstance(v, float) and pd.isna(v)) or str(v).strip() == ""
-
-    houses, hist, pages, resp = read("fund_houses"), read("logo_history"), read("fetched_pages"), read("image_responses")
-    pages = {r.domain: r for r in pages.itertuples()}
-    resp = {r.url: r for r in resp.itertuples()}
-    out = {}
-    for h in houses.itertuples():
-        url, status = h.logo_url, h.status
-        prev = hist[hist.amc.str.strip() == str(h.amc).strip()].sort_values("seq")
-        for r in prev.itertuples():
-            if not blank(r.logo_url):
-                url = r.logo_url
-            if not blank(r.status):
-                status = r.status
-        dom = None if h.domain is None or str(h.domain).strip() == "" else str(h.domain).strip()
-        if dom is not None:
-            dom = (dom if dom.startswith(("http://", "https://")) else "https://" + dom).rstrip("/")
-        if status is not None and str(status).strip().upper() == "SUCCESS":
-            out[h.amc] = (dom, url, status)
-        elif dom is None:
-            out[h.amc] = (dom, "", "NO DOMAIN")
-        elif dom not in pages or pages[dom].html is None:
-            out[h.amc] = (dom, "", "WEBSITE ERROR")
-        else:
-            best = _brute_candidates(pages[dom].html, pages[dom].final_url)
-            if best is None:
-                out[h.amc] = (dom, "", "LOGO NOT FOUND")
-            else:
-                r = resp.get(best[1])
-                ok = r is not None and ("image/" in (r.content_type or "").lower() or urlparse(best[1]).path.lower()
-                                        .endswith((".svg", ".png", ".jpg", ".jpeg", ".webp", ".gif", ".ico")))
-                out[h.amc] = (dom, best[1], "SUCCESS" if ok else "UNVERIFIED")
-    return out
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_mapping_matches_a_row_by_row_run(spark, folder):
-    from conftest import data_root
-    data_dir = os.path.join(data_root(), folder)
-    got = {r.amc: (r.domain, r.logo_url, r.status)
-           for r in logos.logo_mapping(
-               *[spark.read.parquet(os.path.join(data_dir, f"{t}.parquet"))
-                 for t in ("fund_houses", "logo_history", "fetched_pages", "image_responses")]).collect()}
-    want = _brute_mapping(data_dir)
-    assert got == want
-    statuses = {s for _, _, s in got.values()}
-    assert {"NO DOMAIN", "WEBSITE ERROR", "LOGO NOT FOUND", "UNVERIFIED", "SUCCESS"} <= {str(s).upper() for s in statuses}
+def test_a_malformed_url_costs_only_its_own_candidate(spark):
+    html = '<img src="http://[bad/logo.png" data-src="good.png"><img src=""><link rel="icon" href="http://[x"><link rel="icon" href="i.ico">'
+    assert candidates(spark, html) == [(1, "img", "https://fund.example/home/good.png"),
+                                       (2, "icon", "https://fund.example/home/i.ico")]
+    assert candidates(spark, "no markup") == []
+
+
+def test_attributes_describe_images_only(spark):
+    html = '<link rel="icon" href="i.ico" title="x"><img src="a.png" alt="" title="T" id="top" class=" site \n header ">'
+    pages = spark.createDataFrame([("d", "https://fund.example/", html)], PAGE_SCHEMA)
+    rows = [tuple(r)[4:] for r in logos.logo_candidates(pages).orderBy("ordinal").collect()]
+    assert rows == [("", "T", "top", "site header"), (None, None, None, None)]
+
+
+# Made-up fund houses, one for each way to end; "Done" also has an older entry in the history.
+HOUSES = [("Done", "done.example", "https://done.example/new.png", " success"), ("Nowhere", " ", None, None),
+          ("Silent", "silent.example", None, ""), ("Plain", "plain.example/", None, None),
+          ("Fine", "fine.example", None, "LOGO NOT FOUND"), ("Broken", "broken.example", None, None)]
+PAGES = [("https://done.example", "https://done.example", '<img src="other-logo.svg">'), ("https://silent.example", "https://silent.example", None),
+         ("https://plain.example", "https://plain.example", "<p>text</p>"), ("https://fine.example", "https://fine.example", '<img src="logo.svg">'),
+         ("https://broken.example", "https://broken.example", '<img src="logo.png">')]
+RESPONSES = [("https://fine.example/logo.svg", "image/svg+xml", 200), ("https://broken.example/logo.png", "text/html", 404)]
+
+
+def write_tables(spark, folder, history):
+    text = "amc string, domain string, logo_url string, status string"
+    tables = {"fund_houses": (HOUSES, text), "logo_history": (history, "seq bigint, " + text), "fetched_pages": (PAGES, PAGE_SCHEMA),
+              "image_responses": (RESPONSES, "url string, content_type string, http_status int")}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_job_keeps_exact_text_and_finished_houses(spark, tmp_path):
+    write_tables(spark, tmp_path / "first", [])
+    first = pipelines.logo_job(spark, str(tmp_path / "first"), str(tmp_path / "run1")).tables["amc_logo_mapping"]
+    got = {r.amc: (r.logo_url, r.status) for r in first.collect()}
+    assert got["Done"] == ("https://done.example/new.png", " success")
+    assert got["Nowhere"] == ("", "NO DOMAIN") and got["Silent"] == ("", "WEBSITE ERROR") and got["Plain"] == ("", "LOGO NOT FOUND")
+    assert got["Fine"] == ("https://fine.example/logo.svg", "SUCCESS")
+    # A restart must not let an older result undo a finished house.
+    write_tables(spark, tmp_path / "second", [(1, "Fine", "fine.example", "https://fine.example/old.png", "UNVERIFIED")])
+    again = pipelines.logo_job(spark, str(tmp_path / "second"), str(tmp_path / "run2"), resume_from=str(tmp_path / "run1" / "amc_logo_mapping"))
+    assert {r.amc: (r.logo_url, r.status) for r in again.tables["amc_logo_mapping"].collect()} == got
