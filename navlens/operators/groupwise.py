@@ -1,14 +1,9 @@
-"""Exact ranks and medians within groups that may be very large.
-
-A window partitioned by a group, or an exact percentile per group, puts the
-whole group in one task. Here each group is first split into value buckets:
-approximate quantile bounds per group come from a mergeable sketch (partial
-aggregation, so a hot group costs no single task anything), each row finds its
-bucket from the bounds, rows are counted per (group, bucket), and a row's exact
-position is the number of rows in earlier buckets plus its position inside its
-own bucket. Equal values always share a bucket, so ties are exact. Only the
-(group, bucket) count table, whose size is groups times buckets, is ever
-gathered per group.
+"""Exact ranks and medians within groups of any size.
+
+Equal values are counted first, so the rows of a group shrink to its distinct
+values and ties can neither fill a task nor be broken. The values of each group
+are cut into ranges whose number grows with the data; the counts of earlier
+ranges and a running sum inside a range give the position of every value.
 
 Ordering follows Spark's: NaN above every number; nulls are handled apart.
 """
@@ -17,22 +12,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from navlens.session import stage_table
 
-DEFAULT_BUCKETS = 32
-DEFAULT_ACCURACY = 1000
-# Largest group, in rows, that one task sorts or buffers directly; beyond it
-# the group is split into value buckets.
-DEFAULT_MAX_GROUP_ROWS = 2_000_000
-
-
-def largest_group(df: DataFrame, group: list[str]) -> int:
-    """Row count of the largest group (one number is brought to the driver)."""
-    row = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
-    return int(row[0] or 0)
+# Distinct values of a group that one task puts in order.
+RANGE_VALUES = 100_000
 
 
 def join_on_groups(left: DataFrame, right: DataFrame, cols: list[str], how: str = "left") -> DataFrame:
@@ -43,99 +29,63 @@ def join_on_groups(left: DataFrame, right: DataFrame, cols: list[str], how: str
     return left.join(renamed, cond, how).drop(*[f"_j_{c}" for c in cols])
 
 
-def _order_key(value: Column, descending: Column | bool):
-    """(flag, key) pair whose ascending order is the requested order of ``value``.
-
-    For a descending order NaN comes first; for an ascending one, last.
-    """
-    desc = F.lit(descending) if isinstance(descending, bool) else descending
-    nan = F.isnan(value)
-    flag = F.when(desc, F.when(nan, 0).otherwise(1)).otherwise(F.when(nan, 1).otherwise(0))
-    key = F.when(nan, F.lit(0.0)).when(desc, -value).otherwise(value)
-    return flag, key
-
-
-def _bucketed(long: DataFrame, part: list[str], buckets: int, accuracy: int) -> DataFrame:
-    """Add ``_b`` (bucket, in order) to rows with ``_flag``/``_k``; null ``_k`` rows
-    get spread buckets past all value buckets."""
-    pct = [i / buckets for i in range(1, buckets)]
-    bounds = (long.where(F.col("_k").isNotNull()).groupBy(*part)
-              .agg(F.percentile_approx("_k", pct, accuracy).alias("_bounds")))
-    x = join_on_groups(long, bounds, part)
-    below = F.size(F.filter(F.col("_bounds"), lambda t: t < F.col("_k")))
-    spread = F.lit(2 * buckets) + F.pmod(F.xxhash64(*long.columns), F.lit(buckets))
-    return x.withColumn("_b", F.when(F.col("_k").isNotNull(), F.col("_flag") * buckets + below)
-                        .otherwise(spread)).drop("_bounds")
-
-
-def _offsets(x: DataFrame, part: list[str]) -> DataFrame:
-    counts = x.where(F.col("_k").isNotNull()).groupBy(*part, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*part).orderBy("_b")
-    before = F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    total = F.sum("_n").over(Window.partitionBy(*part))
-    return counts.select(*part, "_b", before.alias("_before"), total.alias("_total"))
+def _positions(long: DataFrame, part: list[str], range_values: int) -> DataFrame:
+    """Each distinct non-null ``_v`` of a group with its count ``_n``, the rows ``_below`` it and the group's ``_total``."""
+    counts = stage_table(long.where("_v is not null").groupBy(*part, "_v").agg(F.count(F.lit(1)).alias("_n")), "value-counts")
+    largest = counts.groupBy(*part).count().agg(F.max("count")).first()[0] or 0
+    ranges = max(1, -(-largest // range_values))
+    # The bounds are stored, because every task must cut a group in the same places.
+    bounds = stage_table(counts.groupBy(*part).agg(F.percentile_approx(
+        F.when(~F.isnan("_v"), F.col("_v")), [i / ranges for i in range(ranges)], 20 * ranges).alias("_bounds")), "bounds")
+    below = F.size(F.filter(F.coalesce("_bounds", F.array().cast("array<double>")), lambda bound: bound < F.col("_v")))
+    placed = join_on_groups(counts, bounds, part).withColumn("_range", below).drop("_bounds")
+    sizes = placed.groupBy(*part, "_range").agg(F.sum("_n").alias("_rows"))
+    earlier = Window.partitionBy(*part).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(*part, "_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"),
+                          F.sum("_rows").over(Window.partitionBy(*part)).alias("_total"))
+    inside = Window.partitionBy(*part, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    running = placed.withColumn("_inner", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
+    return join_on_groups(running, starts, [*part, "_range"]).select(
+        *part, "_v", "_n", (F.col("_start") + F.col("_inner")).alias("_below"), "_total")
 
 
 def peer_ranks(df: DataFrame, key: list[str], group: list[str], specs: list[tuple[str, str, bool]],
-               buckets: int = DEFAULT_BUCKETS, accuracy: int = DEFAULT_ACCURACY,
-               max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+               range_values: int = RANGE_VALUES) -> DataFrame:
     """Add rank columns: ``specs`` is a list of (output, value column, descending).
 
     Each rank is ``rank()`` within ``group`` (nulls a group of their own) by the
     value, equal values sharing the lowest rank, nulls last and tied. ``key``
-    must identify a row. The input is checkpointed and its largest group
-    measured: up to ``max_group_rows`` rows a window per group ranks directly;
-    beyond, all ranks are computed in one bucketed pass over a long form of the
-    table and joined back once.
+    must identify a row. The input is stored once, because it is read twice.
     """
     df = stage_table(df)
-    if largest_group(df, group) <= max_group_rows:
-        for out, value, descending in specs:
-            order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-            df = df.withColumn(out, F.rank().over(Window.partitionBy(*group).orderBy(order)).cast("bigint"))
-        return df
-    entries = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("_m"), F.col(v).cast("double").alias("_v"), F.lit(d).alias("_d"))
-        for i, (_, v, d) in enumerate(specs)]))
+    values = list(dict.fromkeys(value for _, value, _ in specs))
+    entries = F.explode(F.array(*[F.struct(F.lit(i).alias("_m"), F.col(v).cast("double").alias("_v"))
+                                  for i, v in enumerate(values)]))
     long = df.select(*key, *group, entries.alias("_e")).select(*key, *group, "_e.*")
-    flag, k = _order_key(F.col("_v"), F.col("_d"))
-    long = long.withColumn("_flag", flag).withColumn("_k", F.when(F.col("_v").isNotNull(), k))
     part = ["_m", *group]
-    x = _bucketed(long.drop("_v", "_d"), part, buckets, accuracy)
-    offs = _offsets(x, part)
-    x = join_on_groups(x, offs, part + ["_b"])
-    totals = offs.select(*part, "_total").distinct()
-    x = join_on_groups(x.drop("_total"), totals, part)
-    local = F.rank().over(Window.partitionBy(*part, "_b").orderBy("_flag", "_k"))
-    rank = F.when(F.col("_k").isNull(), F.coalesce(F.col("_total"), F.lit(0)) + 1) \
-        .otherwise(F.col("_before") + local)
-    ranked = x.select(*key, "_m", rank.cast("bigint").alias("_rank"))
-    wide = ranked.groupBy(*key).agg(*[F.max(F.when(F.col("_m") == i, F.col("_rank"))).alias(out)
-                                      for i, (out, _, _) in enumerate(specs)])
-    return df.join(wide, key, "left")
-
-
-def group_medians(df: DataFrame, group: list[str], value: str, out: str,
-                  buckets: int = DEFAULT_BUCKETS, accuracy: int = DEFAULT_ACCURACY,
-                  max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+    positions = stage_table(_positions(long, part, range_values), "positions")
+    found = join_on_groups(long.where("_v is not null"), positions, [*part, "_v"])
+
+    def rank(value: str, descending: bool):
+        place = F.col("_total") - F.col("_below") - F.col("_n") if descending else F.col("_below")
+        return F.max(F.when(F.col("_m") == values.index(value), place + 1))
+
+    wide = found.groupBy(*key).agg(*[rank(value, descending).alias(f"_r_{out}") for out, value, descending in specs])
+    totals = positions.groupBy(*group).agg(*[F.max(F.when(F.col("_m") == i, F.col("_total"))).alias(f"_t{i}")
+                                             for i in range(len(values))])
+    joined = join_on_groups(df.join(wide, key, "left"), totals, group)
+    return joined.select(*df.columns, *[
+        F.coalesce(f"_r_{out}", F.coalesce(f"_t{values.index(value)}", F.lit(0)) + 1).cast("bigint").alias(out)
+        for out, value, _ in specs])
+
+
+def group_medians(df: DataFrame, group: list[str], value: str, out: str, range_values: int = RANGE_VALUES) -> DataFrame:
     """Exact median of ``value`` per group over non-null values (mean of the two
     middle values for an even count); one row per group that has a value.
-
-    Groups up to ``max_group_rows`` values use Spark's exact ``median``; larger
-    ones find the middle positions through value buckets, so no task holds a
-    whole group.
     """
-    rows = stage_table(df.where(F.col(value).isNotNull()).select(*group, F.col(value).cast("double").alias("_v")))
-    if largest_group(rows, group) <= max_group_rows:
-        return rows.groupBy(*group).agg(F.median("_v").alias(out))
-    rows = rows.withColumn("_flag", F.when(F.isnan("_v"), 1).otherwise(0)) \
-        .withColumn("_k", F.when(F.isnan("_v"), F.lit(0.0)).otherwise(F.col("_v")))
-    x = _bucketed(rows, group, buckets, accuracy)
-    offs = _offsets(x, group)
-    x = join_on_groups(x, offs, group + ["_b"])
-    local = F.row_number().over(Window.partitionBy(*group, "_b").orderBy("_flag", "_k"))
-    pos = F.col("_before") + local
-    lo = F.floor((F.col("_total") + 1) / 2)
-    hi = F.ceil((F.col("_total") + 1) / 2)
-    middle = x.withColumn("_pos", pos).where((F.col("_pos") == lo) | (F.col("_pos") == hi))
-    return middle.groupBy(*group).agg(F.avg("_v").alias(out))
+    positions = _positions(df.select(*group, F.col(value).cast("double").alias("_v")), group, range_values)
+    holds = [F.col("_below") < middle for middle in (F.floor((F.col("_total") + 1) / 2), F.ceil((F.col("_total") + 1) / 2))]
+    reaches = [F.col("_below") + F.col("_n") >= middle
+               for middle in (F.floor((F.col("_total") + 1) / 2), F.ceil((F.col("_total") + 1) / 2))]
+    low, high = (F.max(F.when(a & b, F.col("_v"))) for a, b in zip(holds, reaches))
+    return positions.groupBy(*group).agg(((low + high) / 2).alias(out))

@@ -1,4 +1,4 @@
-"""Exact group ranks and medians agree with a brute force on both strategies."""
+"""Exact group ranks and medians agree with a brute force, with one range of values and with many."""
 
 import math
 import random
@@ -40,23 +40,22 @@ def _brute_ranks(rows, descending):
     return out
 
 
-@pytest.mark.parametrize("max_group_rows", [0, 10_000])
-def test_ranks_match_brute_force(spark, max_group_rows):
+@pytest.mark.parametrize("range_values", [7, 100_000])
+def test_ranks_match_brute_force(spark, range_values):
     rows = _rows()
     df = spark.createDataFrame(rows, SCHEMA)
     got = peer_ranks(df, ["id"], ["g"], [("r_desc", "v", True), ("r_asc", "v", False)],
-                     buckets=4, accuracy=100, max_group_rows=max_group_rows).collect()
+                     range_values=range_values).collect()
     want_desc, want_asc = _brute_ranks(rows, True), _brute_ranks(rows, False)
     assert {r.id: r.r_desc for r in got} == want_desc
     assert {r.id: r.r_asc for r in got} == want_asc
 
 
-@pytest.mark.parametrize("max_group_rows", [0, 10_000])
-def test_medians_match_brute_force(spark, max_group_rows):
+@pytest.mark.parametrize("range_values", [7, 100_000])
+def test_medians_match_brute_force(spark, range_values):
     rows = [(i, g, v) for i, g, v in _rows(11) if v is None or not math.isnan(v)]
     df = spark.createDataFrame(rows, SCHEMA)
-    got = {r.g: r.m for r in group_medians(df, ["g"], "v", "m", buckets=4, accuracy=100,
-                                           max_group_rows=max_group_rows).collect()}
+    got = {r.g: r.m for r in group_medians(df, ["g"], "v", "m", range_values=range_values).collect()}
     want = {}
     for g in {g for _, g, _ in rows}:
         vals = sorted(v for _, h, v in rows if h == g and v is not None)
