@@ -32,6 +32,7 @@ VALUES = BANDS * BAND_VALUES
 STEP = 25
 BUCKET_BLOCK = 2000
 GROUP_BLOCK = 250
+FILTER_BITS = 1 << 23
 
 _rng = np.random.default_rng(11)
 _FACTORS = (_rng.integers(0, 1 << 31, VALUES) * 2 + 1).astype(np.uint32)
@@ -130,6 +131,27 @@ def _by_block(part: pd.DataFrame, group: str) -> tuple[pd.DataFrame, np.ndarray,
     return part, number, part["side"].to_numpy(), (part["low"] != part["high"]).to_numpy()
 
 
+def _likely(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose key may be in ``members``, so that few texts are shuffled.
+
+    The filter is a bitmap of keys modulo ``FILTER_BITS``, one megabyte whatever the input;
+    it lets some other rows through, and the join that follows drops them.
+    """
+    slot = F.pmod("rep", F.lit(FILTER_BITS))
+    maps = members.groupBy(F.floor(slot / 32768).cast("int").alias("part")).agg(F.bitmap_construct_agg(slot % 32768).alias("bits"))
+    bits = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+    for row in maps.collect():
+        bits[row.part] = np.frombuffer(row.bits, np.uint8)
+    shared = texts.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column(0).fill_null(0).to_numpy(zero_copy_only=False) % FILTER_BITS
+            yield batch.filter(pa.array((shared.value[at >> 3] >> (at & 7)) & 1 == 1))
+
+    return texts.mapInArrow(kept, texts.schema)
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, tolerance: float = 1e-4,
                     key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row of ``docs``: key, ``class_id``, ``links`` and ``copies``.
@@ -206,7 +228,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, tole
             root[begin:end] = begin + _roots(end - begin, a, b)
         return pd.DataFrame({"rep": ids, "root": ids[root], "links": links})
 
-    texts = docs.select(F.col(key).cast("bigint").alias("rep"), F.col(text).cast("string").alias("text"))
+    texts = _likely(docs.select(F.col(key).cast("bigint").alias("rep"), F.col(text).cast("string").alias("text")), members)
     found = stage_table(_dealt(members, "root", "n", GROUP_BLOCK, 400).join(texts, "rep").groupBy("bin").applyInPandas(
         verified, "rep bigint, root bigint, links bigint"), "links")
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
