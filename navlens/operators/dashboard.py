@@ -122,3 +122,19 @@ def clean_top_funds(analytics: DataFrame, k: int = 20) -> DataFrame:
     order = [F.col("cagr_3y").desc(), F.col("scheme_code").asc()]
     return top_k(rows, order, k, ["scheme_code", "scheme_name", "amc", "category_group_clean",
                                   "latest_nav_date", "return_1y", "cagr_3y", "cagr_5y"])
+
+
+def category_comparison(funds: DataFrame) -> DataFrame:
+    """Mean returns and volatility of each category group."""
+    return funds.groupBy("category_group_clean").agg(
+        F.avg("return_1y").alias("category_return_1y"), F.avg("cagr_3y").alias("category_cagr_3y"),
+        F.avg("cagr_5y").alias("category_cagr_5y"), F.avg("annualized_volatility").alias("category_volatility"))
+
+
+def performance_risk_page(funds: DataFrame, comparison: DataFrame, k: int = 10) -> DataFrame:
+    """Each scheme's returns and volatility beside its category's, with the ``k`` leaders by return per volatility."""
+    leaders = return_volatility_leaders(funds, k).select("scheme_code", F.col("position").alias("leader_position"))
+    rows = join_on_groups(funds, comparison, ["category_group_clean"]).join(leaders, "scheme_code", "left")
+    return rows.select("scheme_code", "scheme_name", "amc", "category_group_clean", "return_1y", "cagr_3y", "cagr_5y",
+                       "annualized_volatility", "return_volatility_ratio", (F.col("cagr_3y") - F.col("cagr_5y")).alias("cagr_difference"),
+                       "category_return_1y", "category_cagr_3y", "category_cagr_5y", "category_volatility", "leader_position")

@@ -85,3 +85,9 @@ def nav_slices(returns: DataFrame, scheme: DataFrame, ranges) -> DataFrame:
     for start, end in ranges:
         cond = cond | F.col("nav_date").between(_as_date(start), _as_date(end))
     return rows.where(cond).select(*RETURN_COLUMNS)
+
+
+def five_year_ranges(funds: DataFrame, days: int = 10) -> DataFrame:
+    """Per fund, the ``days`` up to its 5-year lookback date and up to its latest price date."""
+    ends = F.explode(F.array(F.add_months("latest_nav_date", -60), F.col("latest_nav_date"))).alias("end_date")
+    return funds.select("scheme_code", ends).select("scheme_code", F.date_sub("end_date", days).alias("start_date"), "end_date")

@@ -289,7 +289,10 @@ def _horizon_value(n: int):
 
 
 def fund_performance_from_profile(prof: DataFrame, universe: DataFrame) -> DataFrame:
-    """Fund performance of every universe scheme from an investor series profile."""
+    """Fund performance of every universe scheme from an investor series profile.
+
+    A negative latest price has a simple return but no CAGR.
+    """
     latest = F.col("_last.nav").cast("double")
     first = F.col("_first.nav").cast("double")
     days = F.datediff("_last.nav_date", "_first.nav_date")
@@ -306,7 +309,8 @@ def fund_performance_from_profile(prof: DataFrame, universe: DataFrame) -> DataF
     out = universe.drop("latest_nav_date", "latest_nav").join(metrics, "scheme_code", "left")
     for n, name in ((1, "return_1y"), (3, "cagr_3y"), (5, "cagr_5y")):
         past = F.col(f"nav_{n}y_ago")
-        out = out.withColumn(name, F.when(past > 0, growth_rate(F.col("latest_nav"), past, n)))
+        usable = past > 0 if n == 1 else (past > 0) & (F.col("latest_nav") >= 0)
+        out = out.withColumn(name, F.when(usable, growth_rate(F.col("latest_nav"), past, n)))
     return out.select(*FUND_PERFORMANCE_COLUMNS)
 
 

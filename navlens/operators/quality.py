@@ -250,12 +250,12 @@ def input_validation_report(feed: DataFrame, catalogue_raw: DataFrame) -> DataFr
         F.sum("_rows").alias("rows"),
         F.sum(F.when(F.col("_c").isNull(), F.col("_rows"))).alias("unmatched"),
         F.count_if(F.col("_c").isNotNull()).alias("codes"),
-        F.count_if(F.col("_c") > 1).alias("repeated_codes"),
         F.count_if(F.col("_c").isNotNull() & F.col("_rows").isNull()).alias("without_prices"))
+    cat_keys = cat_codes.agg(F.count(F.lit(1)).alias("codes"), F.count_if(F.col("_c") > 1).alias("repeated_codes"))
     cat_rows = row_multiplicity(catalogue_raw).agg(
         F.sum("_n").alias("rows"), (F.sum("_n") - F.count(F.lit(1))).alias("repeated"))
     parts = [
-        _check("repeated_catalogue_keys", refs, "codes", "repeated_codes"),
+        _check("repeated_catalogue_keys", cat_keys, "codes", "repeated_codes"),
         _check("repeated_catalogue_rows", cat_rows, "rows", "repeated"),
         _check("repeated_price_rows", prices, "rows", "repeated"),
         _check("repeated_price_keys", keys, "keys", "repeated_keys"),

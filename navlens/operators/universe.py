@@ -16,14 +16,15 @@ def distinct_schemes(catalogue: DataFrame) -> DataFrame:
 
 
 def cohort_rows(catalogue: DataFrame, plan: str | None = "Direct",
-                option: str | None = "Growth") -> DataFrame:
+                option: str | None = "Growth", active_only: bool = True) -> DataFrame:
     """Catalogue rows of the cohort, repeats kept (enough for a semi-join).
 
     Active schemes with exactly this plan and option; the match is case- and
     space-sensitive, and a null plan or option never matches. ``None`` for
-    ``plan`` or ``option`` accepts any value.
+    ``plan`` or ``option`` accepts any value, and ``active_only=False`` takes
+    inactive schemes as well.
     """
-    cond = F.col("is_active")
+    cond = F.col("is_active") if active_only else F.lit(True)
     if plan is not None:
         cond = cond & (F.col("scheme_plan") == F.lit(plan))
     if option is not None:
@@ -32,9 +33,9 @@ def cohort_rows(catalogue: DataFrame, plan: str | None = "Direct",
 
 
 def fund_universe(catalogue: DataFrame, plan: str | None = "Direct",
-                  option: str | None = "Growth") -> DataFrame:
+                  option: str | None = "Growth", active_only: bool = True) -> DataFrame:
     """The cohort of ``cohort_rows``, one row per scheme."""
-    return distinct_schemes(cohort_rows(catalogue, plan, option))
+    return distinct_schemes(cohort_rows(catalogue, plan, option, active_only))
 
 
 def eligible_by_category(catalogue: DataFrame, plan: str = "direct", option: str = "growth") -> DataFrame:

@@ -23,12 +23,14 @@ class FundData:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
-                 plan: str | None = "Direct", option: str | None = "Growth"):
+                 plan: str | None = "Direct", option: str | None = "Growth",
+                 active_only: bool = True):
         self.spark = spark
         self.data_dir = data_dir
         self.as_of = as_of
         self.plan = plan
         self.option = option
+        self.active_only = active_only
         self._returns_override: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
@@ -53,7 +55,7 @@ class FundData:
 
     @cached_property
     def universe(self) -> DataFrame:
-        return fund_universe(self.catalogue, self.plan, self.option)
+        return fund_universe(self.catalogue, self.plan, self.option, self.active_only)
 
     @cached_property
     def prices(self) -> DataFrame:
@@ -62,7 +64,7 @@ class FundData:
         A semi-join never multiplies rows, so it takes the cohort's catalogue
         rows as they are, without first removing repeated rows.
         """
-        cohort = cohort_rows(self.catalogue, self.plan, self.option)
+        cohort = cohort_rows(self.catalogue, self.plan, self.option, self.active_only)
         return typed_prices(series.restrict_to(self.feed, cohort))
 
     # -- shared return series
@@ -84,7 +86,7 @@ class FundData:
                 "investor_profile", "performance", "risk", "investor_metrics", "rankings", "investor",
                 "enriched"}
         for name in [k for k in self.__dict__ if not k.startswith("_") and k not in keep]:
-            if name not in ("spark", "data_dir", "as_of", "plan", "option"):
+            if name not in ("spark", "data_dir", "as_of", "plan", "option", "active_only"):
                 self.__dict__.pop(name, None)
         return self
 
@@ -148,7 +150,19 @@ class FundData:
     def enriched(self) -> DataFrame:
         return ranking.fund_age_tier(self.investor, self.catalogue, self.as_of)
 
+    @cached_property
+    def broken(self) -> DataFrame:
+        return self.investor_profile.where("has_break").select("scheme_code")
+
     @cached_property
     def dashboard(self) -> DataFrame:
-        broken = self.investor_profile.where("has_break").select("scheme_code")
-        return ranking.exclude_listed(self.enriched, broken)
+        return ranking.exclude_listed(self.enriched, self.broken)
+
+    # -- the same rows without ranks, for reports that return none
+    @cached_property
+    def aged_metrics(self) -> DataFrame:
+        return ranking.fund_age_tier(self.investor_metrics, self.catalogue, self.as_of)
+
+    @cached_property
+    def shown_metrics(self) -> DataFrame:
+        return ranking.exclude_listed(self.aged_metrics, self.broken)

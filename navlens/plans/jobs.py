@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navlens.operators import dashboard, investigate, quality, ranking, series, summaries
+from navlens.operators import dashboard, history, investigate, quality, ranking, series, summaries
 from navlens.operators import logos, metrics
 from navlens.operators.universe import eligible_by_category as _eligible
 from navlens.plans import pipelines
@@ -185,23 +185,23 @@ def growth_idcw_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def amc_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.amc_analytics(FundData(spark, data_dir).investor)
+    return summaries.amc_analytics(FundData(spark, data_dir).investor_metrics)
 
 
 def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.category_distribution(FundData(spark, data_dir).investor)
+    return summaries.category_distribution(FundData(spark, data_dir).investor_metrics)
 
 
 def approx_category_cagr_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.approx_category_cagr_medians(FundData(spark, data_dir).investor)
+    return summaries.approx_category_cagr_medians(FundData(spark, data_dir).investor_metrics)
 
 
 def metric_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.metric_coverage(FundData(spark, data_dir).investor)
+    return quality.metric_coverage(FundData(spark, data_dir).investor_metrics)
 
 
 def top_amcs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.top_amcs(summaries.amc_analytics(FundData(spark, data_dir).investor))
+    return dashboard.top_amcs(summaries.amc_analytics(FundData(spark, data_dir).investor_metrics))
 
 
 def top_group_funds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +209,7 @@ def top_group_funds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_5y_outlier_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.top_5y_outlier_screen(FundData(spark, data_dir).investor)
+    return dashboard.top_5y_outlier_screen(FundData(spark, data_dir).investor_metrics)
 
 
 # ----------------------------------------------------- age tier and dashboard
@@ -225,20 +225,20 @@ def fund_age_tier_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def age_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ranking.age_tier_counts(FundData(spark, data_dir).enriched)
+    return ranking.age_tier_counts(FundData(spark, data_dir).aged_metrics)
 
 
 def age_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.age_reconciliation(FundData(spark, data_dir).enriched)
+    return quality.age_reconciliation(FundData(spark, data_dir).aged_metrics)
 
 
 def null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.null_rates(FundData(spark, data_dir).enriched)
+    return quality.null_rates(FundData(spark, data_dir).aged_metrics)
 
 
 def nesting_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nesting violations of the enriched dataset (written with the null-rate report)."""
-    enriched = FundData(spark, data_dir).enriched
+    enriched = FundData(spark, data_dir).aged_metrics
     return pipelines.nesting_check_job(enriched, run_dir(spark, "nesting")).tables["nesting_violations"]
 
 
@@ -247,28 +247,28 @@ def dashboard_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def return_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.return_by_horizon(FundData(spark, data_dir).dashboard)
+    return dashboard.return_by_horizon(FundData(spark, data_dir).shown_metrics)
 
 
 def fund_vs_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    dash = FundData(spark, data_dir).dashboard
+    dash = FundData(spark, data_dir).shown_metrics
     return dashboard.fund_vs_category(dashboard.return_by_horizon(dash), dash)
 
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.overview_kpis(FundData(spark, data_dir).dashboard)
+    return dashboard.overview_kpis(FundData(spark, data_dir).shown_metrics)
 
 
 def tier_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.tier_category_counts(FundData(spark, data_dir).dashboard)
+    return dashboard.tier_category_counts(FundData(spark, data_dir).shown_metrics)
 
 
 def amc_landscape(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.amc_landscape(FundData(spark, data_dir).dashboard)
+    return dashboard.amc_landscape(FundData(spark, data_dir).shown_metrics)
 
 
 def return_volatility_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.return_volatility_leaders(FundData(spark, data_dir).dashboard)
+    return dashboard.return_volatility_leaders(FundData(spark, data_dir).shown_metrics)
 
 
 # ------------------------------------------------------------ investigation
@@ -297,34 +297,67 @@ def largest_moves(spark: SparkSession, data_dir: str, scheme_code: int | None =
 
 
 def top_fund_nav_slices(spark: SparkSession, data_dir: str, ranges=None) -> DataFrame:
-    """Price rows of the top 5-year scheme in date ranges.
-
-    By default the ranges are the ten days up to its 5-year lookback target and
-    the ten days up to its latest date, derived per scheme from the data.
-    """
+    """Price rows of the top 5-year scheme in date ranges, by default those behind its 5-year return."""
     fd = FundData(spark, data_dir)
-    top = investigate.top_scheme_by(fd.investor, "cagr_5y")
+    top = investigate.top_scheme_by(fd.investor_metrics, "cagr_5y")
     if ranges is None:
-        ends = fd.investor.join(top, "scheme_code", "left_semi").select(
-            "scheme_code", F.col("latest_nav_date").alias("_d"))
-        target = F.add_months("_d", -60)
-        ranges = (ends.select("scheme_code", F.date_sub(target, 10).alias("start_date"),
-                              target.alias("end_date"))
-                  .unionByName(ends.select("scheme_code", F.date_sub("_d", 10).alias("start_date"),
-                                           F.col("_d").alias("end_date"))))
+        ranges = investigate.five_year_ranges(fd.investor_metrics.join(top, "scheme_code", "left_semi"))
     return investigate.nav_slices(fd.returns, top, ranges)
 
 
 def nav_outlier_investigation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top 5-year funds with their extreme-move counts and largest move."""
+    """Top 5-year funds with their extreme moves (written with price slices, moves and their context)."""
+    return pipelines.outlier_job(spark, data_dir, run_dir(spark, "outliers")).tables["outlier_screen"]
+
+
+# ------------------------------------------------------- history and peers
+
+def calendar_year_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     fd = FundData(spark, data_dir)
-    screen = dashboard.top_5y_outlier_screen(fd.investor)
-    moves = (fd.returns.where(F.abs("daily_return") > 0.25).groupBy("scheme_code")
-             .agg(F.count(F.lit(1)).alias("extreme_moves"),
-                  F.max(F.abs("daily_return")).alias("largest_move")))
-    return (screen.join(moves, "scheme_code", "left")
-            .withColumn("extreme_moves", F.coalesce("extreme_moves", F.lit(0)).cast("bigint"))
-            .orderBy("position"))
+    return history.calendar_year_ranks(metrics.annual_returns(fd.clean), fd.universe)
+
+
+def drawdown_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.drawdown_recoveries(metrics.drawdown_series(FundData(spark, data_dir).clean))
+
+
+def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.rolling_volatility(FundData(spark, data_dir).clean)
+
+
+def rolling_return_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.rolling_return_summary(FundData(spark, data_dir).clean)
+
+
+def monthly_investment_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.monthly_investment_returns(FundData(spark, data_dir).clean)
+
+
+def nav_restatement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.nav_restatements(typed_prices(read_table(spark, data_dir, "nav_history")))
+
+
+def peer_benchmark_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    fd = FundData(spark, data_dir)
+    return history.peer_benchmark_metrics(fd.clean, fd.universe)
+
+
+def survivorship_bias_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What leaving out inactive Direct Growth schemes does to the mean annual return."""
+    fd = FundData(spark, data_dir, active_only=False)
+    return history.survivorship_bias(metrics.annual_returns(fd.clean), fd.universe)
+
+
+def investor_fund_analytics_clean_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The investor dataset without broken schemes, ranked among the schemes that remain."""
+    fd = FundData(spark, data_dir)
+    kept = ranking.exclude_listed(fd.investor_metrics, fd.broken)
+    return ranking.investor_dataset(ranking.fund_rankings(kept))
+
+
+def performance_risk_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shown scheme beside its category's means (written with the category comparison)."""
+    return pipelines.performance_risk_job(spark, data_dir, run_dir(spark, "performance-risk")).tables["performance_risk_page"]
 
 
 # --------------------------------------------------------- profile and checks

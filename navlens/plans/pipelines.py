@@ -11,12 +11,14 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from navlens.operators import dashboard, quality, ranking, series, summaries
+from navlens.operators import dashboard, investigate, quality, ranking, series, summaries
 from navlens.operators import metrics
 from navlens.operators.logos import logo_mapping, logo_status_summary
 from navlens.operators.universe import universe_summary
 from navlens.plans.data import DEFAULT_AS_OF, FundData
+from navlens.session import stage_table
 from navlens.sources.export import export_tables, read_csv_table, write_csv_table
 from navlens.sources.tables import read_table, typed_prices
 
@@ -78,9 +80,7 @@ def daily_returns_job(spark: SparkSession, data_dir: str, out_dir: str) -> JobRe
 
 def nav_break_job(spark: SparkSession, data_dir: str, out_dir: str, returns: DataFrame | None = None) -> JobResult:
     """Break events and excluded schemes, with per-type counts and the affected share."""
-    fd = FundData(spark, data_dir)
-    if returns is not None:
-        fd.with_stored_returns(returns)
+    fd = _stored_returns(spark, data_dir, out_dir, returns)
     res = _write(spark, out_dir, {"nav_discontinuities": fd.breaks})
     events = res.tables["nav_discontinuities"]
     excl = _write(spark, out_dir, {"excluded_schemes": series.excluded_schemes(events)})
@@ -92,20 +92,22 @@ def nav_break_job(spark: SparkSession, data_dir: str, out_dir: str, returns: Dat
     return res
 
 
-def _stored_returns(spark: SparkSession, data_dir: str, out_dir: str) -> FundData:
+def _stored_returns(spark: SparkSession, data_dir: str, out_dir: str, returns: DataFrame | None = None) -> FundData:
+    """The fund tables over a stored return series: ``returns``, or else one written here."""
     fd = FundData(spark, data_dir)
-    stored = _write(spark, out_dir, {"fund_daily_returns": fd.returns}).tables["fund_daily_returns"]
-    return fd.with_stored_returns(stored)
+    if returns is None:
+        returns = _write(spark, out_dir, {"fund_daily_returns": fd.returns}).tables["fund_daily_returns"]
+    return fd.with_stored_returns(returns)
 
 
-def clean_analytics_job(spark: SparkSession, data_dir: str, out_dir: str) -> JobResult:
+def clean_analytics_job(spark: SparkSession, data_dir: str, out_dir: str, returns: DataFrame | None = None) -> JobResult:
     """Break-free analytics: per-scheme metrics, period returns and roll-ups.
 
     Writes fund_analytics, fund_annual_returns, fund_monthly_returns,
     fund_category_summary and fund_amc_summary; reports that no excluded scheme
     remains and the row count of each written table.
     """
-    fd = _stored_returns(spark, data_dir, out_dir)
+    fd = _stored_returns(spark, data_dir, out_dir, returns)
     excluded = _write(spark, out_dir, {"excluded_schemes": fd.excluded}).tables["excluded_schemes"]
     clean = series.clean_returns(fd.returns, excluded)
     analytics = _write(spark, out_dir, {"fund_analytics": metrics.clean_fund_analytics(clean, fd.universe)}) \
@@ -213,6 +215,35 @@ def logo_job(spark: SparkSession, data_dir: str, out_dir: str, resume_from: str
                      {k: spark.read.parquet(p) for k, p in reports.items()})
 
 
+def outlier_job(spark: SparkSession, data_dir: str, out_dir: str, threshold: float = 0.25) -> JobResult:
+    """Evidence on implausible 5-year returns.
+
+    Writes the top funds with the number and size of their extreme moves, the
+    prices behind their 5-year returns, those moves, and the prices around them.
+    """
+    fd = _stored_returns(spark, data_dir, out_dir)
+    funds = _write(spark, out_dir, {"fund_metrics": fd.investor_metrics}).tables["fund_metrics"]
+    top = _write(spark, out_dir, {"top_funds": dashboard.top_5y_outlier_screen(funds)}).tables["top_funds"]
+    moves = investigate.large_moves(fd.returns, top, threshold)
+    sizes = moves.groupBy("scheme_code").agg(F.count(F.lit(1)).alias("extreme_moves"), F.max(F.abs("daily_return")).alias("largest_move"))
+    ranges = investigate.five_year_ranges(funds.join(top, "scheme_code", "left_semi"))
+    return _write(spark, out_dir, {
+        "outlier_screen": top.join(sizes, "scheme_code", "left").fillna(0, "extreme_moves").orderBy("position"),
+        "price_slices": investigate.nav_slices(fd.returns, top, ranges),
+        "extreme_moves": moves,
+        "move_context": investigate.break_context(fd.returns, top, threshold),
+    })
+
+
+def performance_risk_job(spark: SparkSession, data_dir: str, out_dir: str, k: int = 10) -> JobResult:
+    """The performance and risk page, and the category comparison as a table of its own."""
+    funds = stage_table(FundData(spark, data_dir).shown_metrics)
+    res = _write(spark, out_dir, {"category_comparison": dashboard.category_comparison(funds)})
+    page = dashboard.performance_risk_page(funds, res.tables["category_comparison"], k)
+    res.tables.update(_write(spark, out_dir, {"performance_risk_page": page}).tables)
+    return res
+
+
 def quarantine_job(spark: SparkSession, data_dir: str, out_dir: str) -> JobResult:
     """Raw price rows that cannot be used, with the reason, written for review."""
     fd = FundData(spark, data_dir)
@@ -234,7 +265,8 @@ def refresh_all(spark: SparkSession, data_dir: str, out_dir: str, as_of: str = D
     }
     results["breaks"] = nav_break_job(spark, data_dir, f"{root}/breaks",
                                       returns=results["returns"].tables["fund_daily_returns"])
-    results["clean"] = clean_analytics_job(spark, data_dir, f"{root}/clean")
+    results["clean"] = clean_analytics_job(spark, data_dir, f"{root}/clean",
+                                           returns=results["returns"].tables["fund_daily_returns"])
     results["investor"] = investor_analytics_job(spark, data_dir, f"{root}/investor")
     results["enriched"] = enrich_dataset(spark, f"{root}/investor/investor_fund_dataset",
                                          f"{root}/investor_enriched", data_dir, as_of)
