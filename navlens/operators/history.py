@@ -157,10 +157,11 @@ def peer_benchmark_metrics(clean: DataFrame, universe: DataFrame) -> DataFrame:
     r, p = F.col("daily_return"), F.col("_peer")
     peer = (F.col("_sum") - F.col("_exact")).cast("double") / (F.col("_schemes") - 1)
     moves = F.min(p) < F.max(p)
+    correlation = F.try_divide(F.covar_samp(r, p), F.stddev_samp(r) * F.stddev_samp(p))
     return (join_on_groups(returns, sums, day, "inner").withColumn("_peer", peer)
             .groupBy("scheme_code", "category_group_clean").agg(
-                F.count(F.lit(1)).alias("observations"), F.when(moves, F.covar_samp(r, p) / F.var_samp(p)).alias("beta"),
-                F.when(moves & (F.min(r) < F.max(r)), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr(r, p)))).alias("correlation"),
+                F.count(F.lit(1)).alias("observations"), F.when(moves, F.try_divide(F.covar_samp(r, p), F.var_samp(p))).alias("beta"),
+                F.when(moves & (F.min(r) < F.max(r)), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation))).alias("correlation"),
                 (F.stddev_samp(r - p) * math.sqrt(TRADING_DAYS_PER_YEAR)).alias("tracking_error")))
 
 
