@@ -6,16 +6,23 @@ are seeds; the words before them and the make-up of their characters are pattern
 Spark scores the graph of patterns and instances round by round: a pattern is as
 trusted as the instances that it finds, an instance as the patterns that find it.
 Lexical patterns that end up trusted then mark identifiers of unknown form.
+
+Tokens that are short or hold no digit could be any word, and some patterns end in
+plain prose. Such tokens count only after patterns that mostly precede identifiers
+when every token after them is counted.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navlens.session import stage_table
@@ -28,9 +35,14 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 # Credentials of known form, the seeds of their kind: access key ids and 40-digit hexadecimal tokens.
-_SECRET = re.compile(r"(?:AKIA[0-9A-Z]{16}|[0-9a-fA-F]{40})(?![0-9A-Za-z])")
+_SECRETS = (re.compile(r"AKIA[0-9A-Z]{16}(?![0-9A-Za-z])"),
+            re.compile(r"[0-9a-fA-F]{40}(?![0-9A-Za-z])(?<![0-9A-Za-z].{40})"))
 _EDGE = re.compile(r"[\s\"'`=:;,()<>|]")
 _LEFT = re.compile(r"[^\s\"'`=:;,()<>|]*[\s\"'`=:;,()<>|]*\Z")
+_WORD_AND_EDGE = re.compile(r"[^\s\"'`=:;,()<>|]++(?:[\s\"'`=:;,()<>|]++|\Z)")
+_TOKEN = re.compile(r"[^\s\"'`=:;,()<>|]*")
+_CLOSING = ".!?*#%&$"
+_LEAST_CHARS = 6
 
 Span = tuple[str, int, int]
 
@@ -68,6 +80,12 @@ def fixed_forms(text: str) -> list[Span]:
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def further_forms(text: str, known: list[Span]) -> list[Span]:
+    """Credentials of known form anywhere in the text."""
+    found = [("secret", m.start(), m.end()) for pattern in _SECRETS for m in pattern.finditer(text)]
+    return sorted(set(found) - set(known), key=lambda s: s[1])
+
+
 def _make_up(value: str) -> str:
     """Which characters a value is made of."""
     if re.fullmatch(r"[0-9]+", value):
@@ -79,7 +97,7 @@ def _make_up(value: str) -> str:
 
 
 def candidates(text: str, known: list[Span]) -> list[dict]:
-    """Instances for the graph: the known entities, and every other token that holds a digit."""
+    """Instances for the graph: the known entities, in order of their start, and every other token that holds a digit."""
     found = [(kind, a, b) for kind, a, b in known]
     taken = deque((a, b) for _, a, b in known)
     at, free = _DIGIT.search(text), 0
@@ -95,28 +113,53 @@ def candidates(text: str, known: list[Span]) -> list[dict]:
             start -= 1
         edge = _EDGE.search(text, at.end())
         end = min(edge.start() if edge else len(text), taken[0][0] if taken else len(text))
-        secret = _SECRET.match(text, start)
-        if secret:
-            end = secret.end()
-        while end > at.end() and text[end - 1] in ".!?*#%&$":
+        while end > at.end() and text[end - 1] in _CLOSING:
             end -= 1
-        if end - start >= 6:
-            found.append(("secret" if secret else None, start, end))
+        if end - start >= _LEAST_CHARS:
+            found.append((None, start, end))
         free = max(end, at.end())
         at = _DIGIT.search(text, free)
     out = []
     for kind, start, end in found:
-        before = _LEFT.search(text[max(0, start - 40):start])[0].lower()
         out.append({"kind": kind, "start": start, "end": end, "value": text[start:end][:200],
-                    "before": re.sub(r"\s+", " ", re.sub(r"[0-9]", "0", before)), "make_up": _make_up(text[start:end])})
+                    "before": _context(_LEFT.search(text[max(0, start - 40):start])[0]), "make_up": _make_up(text[start:end])})
     return out
 
 
+@lru_cache(1 << 16)
+def _context(before: str) -> str:
+    return re.sub(r"\s+", " ", re.sub(r"[0-9]", "0", before.lower()))
+
+
+def plain_tokens(text: str, contexts: dict[str, str]) -> Iterator[tuple[str, int, int]]:
+    """(context, start, end) of the tokens after the given contexts that are short or hold no digit."""
+    for m in _WORD_AND_EDGE.finditer(text) if contexts else ():
+        if (before := _context(m[0][-40:])) in contexts:
+            start = m.end()
+            token = _TOKEN.match(text, start)[0].rstrip(_CLOSING)
+            if token and (len(token) < _LEAST_CHARS or not _DIGIT.search(token)):
+                yield before, start, start + len(token)
+
+
+def _ordered(spans: list[Span]) -> list[Span]:
+    return sorted(set(spans), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
+
+
+def all_spans(text: str, base: list[Span], contexts: dict[str, str], fields: dict[str, str]) -> list[Span]:
+    """The entities of fixed form and all that further forms and trusted contexts find, in order."""
+    known = sorted([*base, *further_forms(text, base)], key=lambda s: s[1])
+    found = known + [(contexts[c["before"]], c["start"], c["end"]) for c in candidates(text, known)
+                     if c["kind"] is None and c["before"] in contexts]
+    starts, ends = [a for _, a, _ in known], list(accumulate((b for _, _, b in known), max))
+    for before, start, end in plain_tokens(text, fields):
+        earlier = bisect_left(starts, end)
+        if not earlier or ends[earlier - 1] <= start:
+            found.append((fields[before], start, end))
+    return _ordered(found)
+
+
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
 _SPANS_ARROW = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-_FOUND = "array<struct<kind:string,start:int,end:int,value:string,before:string,make_up:string>>"
-_FOUND_ARROW = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()),
-                                   ("value", pa.string()), ("before", pa.string()), ("make_up", pa.string())]))
 
 
 def trusted_patterns(instances: DataFrame, rounds: int = 4, least: float = 0.6, support: int = 3) -> DataFrame:
@@ -143,56 +186,91 @@ def trusted_patterns(instances: DataFrame, rounds: int = 4, least: float = 0.6,
     return good.groupBy(F.col("p").alias("before")).agg(F.max_by("kind", F.struct("trust", "kind")).alias("found_kind"))
 
 
+def trusted_contexts(texts: DataFrame, least_known: float = 0.25) -> tuple[dict[str, str], dict[str, str]]:
+    """Kinds by trusted pattern: all of them, and those after which tokens of any form are identifiers.
+
+    ``texts`` has one string column. The second group holds patterns of e-mail addresses
+    and credentials, as the other kinds always have digits. Among the distinct values after
+    such a pattern, at least ``least_known`` are no plain tokens; others are prose.
+    """
+    def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for value in batch.column(0):
+                whole = value.as_py() or ""
+                base = fixed_forms(whole)
+                found += candidates(whole, sorted([*base, *further_forms(whole, base)], key=lambda s: s[1]))
+            yield pa.RecordBatch.from_arrays([pa.array([f[name] for f in found], pa.string()) for name in names], names=names)
+
+    names = ["kind", "value", "before", "make_up"]
+    instances = stage_table(texts.mapInArrow(scanned, "kind string, value string, before string, make_up string"), "entities")
+    contexts = {r.before: r.found_kind for r in trusted_patterns(instances).collect()}
+    # Without a word before it, a token has no context that tells it from others.
+    asked = {b: k for b, k in contexts.items() if k in ("email", "secret") and _TOKEN.match(b)[0]}
+    if not asked:
+        return contexts, {}
+
+    def followed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = {(before, whole[a:b][:200]) for value in batch.column(0) if (whole := value.as_py())
+                     for before, a, b in plain_tokens(whole, asked)}
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.string()) for i in (0, 1)], names=["before", "value"])
+
+    def sizes(values: DataFrame) -> dict[str, int]:
+        return {r.before: r.n for r in values.select("before", "value").distinct().groupBy("before").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+    plain = sizes(texts.mapInArrow(followed, "before string, value string"))
+    known = sizes(instances.where(F.col("before").isin(list(asked))))
+    return contexts, {b: k for b, k in asked.items() if known[b] >= least_known * (known[b] + plain.get(b, 0))}
+
+
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row of ``docs``: key, ``base`` (entities of fixed form) and ``spans`` (those and all others found).
 
     Spans have ``kind``, ``start`` and ``end`` in characters, end exclusive, ordered by
-    start and kind. Credentials have the kind ``secret``. What context finds never
-    overlaps a span of fixed form. Null and empty texts have no spans. Rows with an equal
-    key and text give equal results, one for each row.
+    start and kind. Credentials have the kind ``secret``. Spans of known form can overlap;
+    what context finds never overlaps them. Null and empty texts have no spans. Each row
+    gives one row, whatever its key, which can be of any type.
     """
-    def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shared = docs.sparkSession.sparkContext.broadcast(trusted_contexts(docs.select(F.col(text).cast("string"))))
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            base, found = [], []
+            base, spans = [], []
             for value in batch.column(1):
                 whole = value.as_py() or ""
-                spans = fixed_forms(whole)
-                base.append([{"kind": k, "start": a, "end": b} for k, a, b in spans])
-                found.append(candidates(whole, spans))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(base, _SPANS_ARROW), pa.array(found, _FOUND_ARROW)],
-                                             names=["id", "base", "found"])
+                fixed = fixed_forms(whole)
+                for out, found in ((base, fixed), (spans, all_spans(whole, fixed, *shared.value))):
+                    out.append([{"kind": k, "start": a, "end": b} for k, a, b in found])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(base, _SPANS_ARROW), pa.array(spans, _SPANS_ARROW)],
+                                             names=[key, "base", "spans"])
 
     kind = docs.schema[key].dataType.simpleString()
-    scan = stage_table(docs.select(F.col(key), F.col(text).cast("string")).mapInArrow(
-        scanned, f"id {kind}, base {_SPANS}, found {_FOUND}"), "entities")
-    instances = scan.select("id", F.explode("found").alias("i")).select("id", "i.*")
-    patterns = trusted_patterns(instances)
-    others = instances.where("kind is null or kind = 'secret'").join(patterns, "before", "left") \
-        .withColumn("kind", F.coalesce("kind", "found_kind")).where("kind is not null")
-    extra = others.groupBy("id").agg(F.collect_set(F.struct("kind", "start", "end")).alias("extra"))
-    place = F.array(*[F.lit(k) for k in KINDS])
-    joined = scan.join(extra, "id", "left")
-    every = F.concat("base", F.coalesce("extra", F.array().cast(_SPANS)))
-    keyed = F.transform(every, lambda s: F.struct(s["start"].alias("start"), F.array_position(place, s["kind"]).alias("o"),
-                                                  s["kind"].alias("kind"), s["end"].alias("end")))
-    ordered = F.transform(F.array_sort(keyed), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return joined.select(F.col("id").alias(key), "base", ordered.alias("spans"))
+    return docs.select(F.col(key), F.col(text).cast("string").alias("_text")).mapInArrow(
+        marked, f"`{key}` {kind}, base {_SPANS}, spans {_SPANS}")
+
+
+def replace_spans(whole: str | None, spans: list | None) -> str | None:
+    """The text with each span replaced by its kind in square brackets; where spans overlap, the first counts."""
+    if not spans:
+        return whole
+    out, done = [], 0
+    for s in spans:
+        if s["start"] >= done:
+            out += [whole[done:s["start"]], f"[{s['kind']}]"]
+            done = s["end"]
+    return "".join(out) + whole[done:]
+
+
+def redacted_text(text: str, spans: str) -> Column:
+    """Column ``text`` with the spans of its own row replaced."""
+    return F.udf(replace_spans, "string", useArrow=True)(text, spans)
 
 
 def redact(docs: DataFrame, found: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with each found span replaced by its kind in square brackets; where spans overlap, the first counts."""
     marked = stage_table(found.where(F.size("spans") > 0).select(key, F.col("spans").alias("_spans")).dropDuplicates([key]), "spans")
-
-    @F.udf("string", useArrow=True)
-    def replaced(whole: str, spans: list) -> str:
-        out, done = [], 0
-        for s in spans:
-            if s["start"] >= done:
-                out += [whole[done:s["start"]], f"[{s['kind']}]"]
-                done = s["end"]
-        return "".join(out) + whole[done:]
-
     joined = docs.join(marked, key, "left")
     clean = joined.where("_spans is null").drop("_spans")
     dirty = joined.where("_spans is not null")
-    return clean.unionByName(dirty.withColumn(text, replaced(text, "_spans")).drop("_spans"))
+    return clean.unionByName(dirty.withColumn(text, redacted_text(text, "_spans")).drop("_spans"))
