@@ -34,6 +34,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
+_NEXT_CARD = re.compile(r"[\x20-]?([0-9](?:[\x20-]?[0-9])++)")
 # Credentials of known form, the seeds of their kind: access key ids and 40-digit hexadecimal tokens.
 _SECRETS = (re.compile(r"AKIA[0-9A-Z]{16}(?![0-9A-Za-z])"),
             re.compile(r"[0-9a-fA-F]{40}(?![0-9A-Za-z])(?<![0-9A-Za-z].{40})"))
@@ -81,8 +82,15 @@ def fixed_forms(text: str) -> list[Span]:
 
 
 def further_forms(text: str, known: list[Span]) -> list[Span]:
-    """Credentials of known form anywhere in the text."""
+    """Credentials of known form anywhere in the text, and card numbers that directly follow an IP address.
+
+    The digits of such a card run on from those of the address, so the card is not seen by itself.
+    """
     found = [("secret", m.start(), m.end()) for pattern in _SECRETS for m in pattern.finditer(text)]
+    for kind, _, end in known:
+        card = _NEXT_CARD.match(text, end) if kind == "ip" else None
+        if card and 14 <= len(digits := _digits(card[1])) <= 19 and passes_luhn(digits):
+            found.append(("card", card.start(1), card.end()))
     return sorted(set(found) - set(known), key=lambda s: s[1])
 
 
@@ -251,14 +259,14 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
 
 
 def replace_spans(whole: str | None, spans: list | None) -> str | None:
-    """The text with each span replaced by its kind in square brackets; where spans overlap, the first counts."""
+    """The text with each span replaced by its kind in square brackets; overlapping spans are one, of the first's kind."""
     if not spans:
         return whole
     out, done = [], 0
     for s in spans:
         if s["start"] >= done:
             out += [whole[done:s["start"]], f"[{s['kind']}]"]
-            done = s["end"]
+        done = max(done, s["end"])
     return "".join(out) + whole[done:]
 
 
@@ -268,7 +276,7 @@ def redacted_text(text: str, spans: str) -> Column:
 
 
 def redact(docs: DataFrame, found: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with each found span replaced by its kind in square brackets; where spans overlap, the first counts."""
+    """``docs`` with each found span replaced by its kind in square brackets; overlapping spans are replaced as one."""
     marked = stage_table(found.where(F.size("spans") > 0).select(key, F.col("spans").alias("_spans")).dropDuplicates([key]), "spans")
     joined = docs.join(marked, key, "left")
     clean = joined.where("_spans is null").drop("_spans")
