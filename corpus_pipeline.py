@@ -1,7 +1,8 @@
 """Preparation of a text corpus for training, in stages.
 
 Each stage takes all documents that the one before it kept. Its result is stored
-before the next stage reads it.
+before the next stage reads it. Ids can repeat or be missing: what a stage finds
+travels with its row, or is joined by a row number of its own.
 """
 
 from __future__ import annotations
@@ -15,31 +16,40 @@ from navlens.session import stage_table
 from navlens.sources.tables import read_table
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Leave out the documents whose ids are listed; the list is stored first, so its size is known."""
-    return docs.join(stage_table(rejected.select("doc_id"), "rejected"), "doc_id", "left_anti").select(docs.columns)
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    """Texts keyed by their whole row, so that findings need no join."""
+    return docs.select(F.struct("*").alias("row"), "text")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
     net = quality.train(docs, read_table(spark, sf_dir, "labels"), "quality")
-    return _without(docs, quality.score(docs, net).where("score < 0.5"))
+    return quality.score(_whole_rows(docs), net, "row").where("score >= 0.5").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of every class of near duplicates."""
-    return _without(docs, near_duplicates.near_duplicates(docs).where("doc_id <> class_id"))
+    """One document, the one with the smallest id, of every class of near duplicates.
+
+    Of rows that repeat an id one stays; a row without id stays only if its class has no id.
+    """
+    rows = stage_table(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    linked = near_duplicates.near_duplicates(rows, key="_row").where("links > 0")
+    copies = stage_table(linked.join(rows.select("_row", "doc_id"), "_row").select("_row", "class_id", "doc_id"), "copies")
+    first = copies.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")).alias("first"))
+    rejected = stage_table(copies.join(first.select("first._row"), "_row", "left_anti").select("_row"), "rejected")
+    return rows.join(rejected, "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth is benchmark text."""
-    found = contamination.find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return _without(docs, found.where((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))))
+    found = contamination.find_contamination(_whole_rows(docs), read_table(spark, sf_dir, "benchmark"), key="row")
+    return found.where((F.col("n_hit") == 0) | (20 * F.col("n_hit") < F.col("n_words"))).select("row.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data and credentials replaced by their kind."""
-    clean = personal_data.redact(docs, personal_data.find_personal_data(docs))
+    found = personal_data.find_personal_data(_whole_rows(docs), "row").select("row.*", "spans")
+    clean = found.withColumn("text", personal_data.redacted_text("text", "spans"))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

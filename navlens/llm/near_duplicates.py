@@ -134,10 +134,10 @@ def _by_block(part: pd.DataFrame, group: str) -> tuple[pd.DataFrame, np.ndarray,
 def _likely(texts: DataFrame, members: DataFrame) -> DataFrame:
     """The rows of ``texts`` whose key may be in ``members``, so that few texts are shuffled.
 
-    The filter is a bitmap of keys modulo ``FILTER_BITS``, one megabyte whatever the input;
+    The filter is a bitmap of hashed keys, ``FILTER_BITS`` long, one megabyte whatever the input;
     it lets some other rows through, and the join that follows drops them.
     """
-    slot = F.pmod("rep", F.lit(FILTER_BITS))
+    slot = F.pmod(F.xxhash64("rep"), F.lit(FILTER_BITS))
     maps = members.groupBy(F.floor(slot / 32768).cast("int").alias("part")).agg(F.bitmap_construct_agg(slot % 32768).alias("bits"))
     bits = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
     for row in maps.collect():
@@ -146,10 +146,11 @@ def _likely(texts: DataFrame, members: DataFrame) -> DataFrame:
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.column(0).fill_null(0).to_numpy(zero_copy_only=False) % FILTER_BITS
-            yield batch.filter(pa.array((shared.value[at >> 3] >> (at & 7)) & 1 == 1))
+            at = batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False)
+            yield batch.filter(pa.array((shared.value[at >> 3] >> (at & 7)) & 1 == 1)).select(texts_columns)
 
-    return texts.mapInArrow(kept, texts.schema)
+    texts_columns = texts.columns
+    return texts.withColumn("_slot", slot).mapInArrow(kept, texts.schema)
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, tolerance: float = 1e-4,
