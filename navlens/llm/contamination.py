@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navlens.llm.words import Words, find_words, slices
+from navlens.session import stage_table
 
 # Benchmark text that one set of windows may cover; a larger benchmark is worked off in blocks.
 BLOCK_BYTES = 16 << 20
@@ -107,22 +108,23 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, n: int = 13, key:
     A document's word is hit if it lies in any occurrence of a window. ``hits`` has
     the runs of hit words with their place in bytes; ``items`` the ids, as text, of
     the items with occurring windows. Null and empty texts have no words; items
-    without words or id are not looked for. Repeated items count once. Keys of
-    ``docs`` must be unique where the benchmark exceeds ``block_bytes``, because the
-    findings of its blocks are then joined by key.
+    without words or id are not looked for. Repeated items count once. Keys can repeat
+    or be null: where the benchmark exceeds ``block_bytes``, the findings of its blocks
+    are joined by a stored row number.
     """
     asked = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).cast("string").alias("text")) \
         .where("item is not null and text is not null")
     size = asked.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // block_bytes))
-    found = [_find(docs, asked.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == b), n, key, text)
-             for b in range(blocks)]
     if blocks == 1:
-        return found[0]
+        return _find(docs, asked, n, key, text)
+    rows = stage_table(docs.select(F.monotonically_increasing_id().alias("_row"), F.col(key), F.col(text).alias("_text")), "rows")
+    found = [_find(rows, asked.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == b), n, "_row", "_text")
+             for b in range(blocks)]
     parts = found[0]
     for other in found[1:]:
         parts = parts.unionByName(other)
-    joined = parts.groupBy(key).agg(F.max("n_words").alias("n_words"),
+    joined = parts.groupBy("_row").agg(F.max("n_words").alias("n_words"),
                                     F.array_sort(F.flatten(F.collect_list("hits"))).alias("hits"),
                                     F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
     merged = F.expr("""aggregate(hits, cast(array() as array<struct<word:bigint,words:bigint,start:bigint,end:bigint>>),
@@ -132,7 +134,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, n: int = 13, key:
                 'words', greatest(element_at(runs, -1).words, h.word + h.words - element_at(runs, -1).word),
                 'start', element_at(runs, -1).start, 'end', greatest(element_at(runs, -1).end, h.end)))),
             concat(runs, array(h))))""")
-    return joined.withColumn("hits", merged).select(key, "n_words", _hit_words().alias("n_hit"), "hits", "items")
+    return joined.withColumn("hits", merged).join(rows.select("_row", key), "_row").select(key, "n_words", _hit_words().alias("n_hit"), "hits", "items")
 
 
 def _hit_words():
