@@ -22,8 +22,10 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier does not reject."""
+    """Documents that the quality classifier does not reject; all of them without labelled texts of both kinds."""
     net = quality.train(docs, read_table(spark, sf_dir, "labels"), "quality")
+    if not net.trained:
+        return docs
     return quality.score(_whole_rows(docs), net, "row").where("score >= 0.5").select("row.*")
 
 

@@ -68,6 +68,7 @@ class ByteNetwork:
             "out_bias": np.zeros(1),
         }
         self.weights = {k: v.astype(np.float32) for k, v in self.weights.items()}
+        self.trained = False  # whether it has seen texts of both labels
 
     def pooled(self, buffer: np.ndarray) -> np.ndarray:
         """Largest response of each filter in each half-chunk, over windows that begin at every byte."""
@@ -158,6 +159,7 @@ def fit(sample: pd.DataFrame, epochs: int = 12, batch: int = 32, piece: int = 30
         weight = sample["weight"].to_numpy()
         odds = weight[labels == 1].sum() / weight[labels == 0].sum() / (labels.sum() / (len(labels) - labels.sum()))
         net.weights["out_bias"] += np.float32(np.log(odds))
+        net.trained = True
     return net
 
 

@@ -32,3 +32,11 @@ def test_stages_take_repeated_and_missing_ids(spark, folder):
     docs = _docs(spark, [(None, "to me@a.example x"), (1, "no"), (1, "or 10.0.0.1 x"), (None, None)])  # made-up addresses
     clean = corpus_pipeline.redact_personal_data(spark, docs, path)
     assert _kept(clean) == _kept(_docs(spark, [(None, "to [email] x"), (1, "no"), (1, "or [ip] x"), (None, None)]))
+
+
+def test_quality_needs_labels_of_both_kinds(spark, tmp_path):
+    docs = _docs(spark, [(i, f"some text {i}") for i in range(40)] + [(None, None), (1, "again")])
+    labels = spark.createDataFrame([(i, 1) for i in range(40)], "doc_id bigint, quality int")
+    for name, rows in (("none", labels.limit(0)), ("one", labels), ("other", labels.selectExpr("doc_id", "0 as quality"))):
+        rows.write.parquet(str(tmp_path / name / "labels.parquet"))
+        assert _kept(corpus_pipeline.drop_low_quality(spark, docs, str(tmp_path / name))) == _kept(docs)
