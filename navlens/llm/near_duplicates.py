@@ -32,7 +32,8 @@ VALUES = BANDS * BAND_VALUES
 STEP = 25
 BUCKET_BLOCK = 2000
 GROUP_BLOCK = 250
-FILTER_BITS = 1 << 23
+# Bits of the filter of texts: at least 16 a member, within these bounds.
+LEAST_FILTER_BITS, MOST_FILTER_BITS = 1 << 23, 1 << 28
 
 _rng = np.random.default_rng(11)
 _FACTORS = (_rng.integers(0, 1 << 31, VALUES) * 2 + 1).astype(np.uint32)
@@ -134,12 +135,15 @@ def _by_block(part: pd.DataFrame, group: str) -> tuple[pd.DataFrame, np.ndarray,
 def _likely(texts: DataFrame, members: DataFrame) -> DataFrame:
     """The rows of ``texts`` whose key may be in ``members``, so that few texts are shuffled.
 
-    The filter is a bitmap of hashed keys, ``FILTER_BITS`` long, one megabyte whatever the input;
-    it lets some other rows through, and the join that follows drops them.
+    The filter is a bitmap of hashed keys. It lets some other rows through, and the join
+    that follows drops them: at most one in 16 up to 16 million members, when the bitmap
+    has its full 32 megabytes. With more members the share grows; from about 600 million
+    on, nine in ten pass and the filter no longer helps.
     """
-    slot = F.pmod(F.xxhash64("rep"), F.lit(FILTER_BITS))
+    size = min(MOST_FILTER_BITS, max(LEAST_FILTER_BITS, 1 << (16 * members.count() - 1).bit_length()))
+    slot = F.pmod(F.xxhash64("rep"), F.lit(size))
     maps = members.groupBy(F.floor(slot / 32768).cast("int").alias("part")).agg(F.bitmap_construct_agg(slot % 32768).alias("bits"))
-    bits = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+    bits = np.zeros((size // 32768, 4096), np.uint8)
     for row in maps.collect():
         bits[row.part] = np.frombuffer(row.bits, np.uint8)
     shared = texts.sparkSession.sparkContext.broadcast(bits.ravel())
