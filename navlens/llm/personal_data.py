@@ -141,7 +141,10 @@ def _context(before: str) -> str:
 
 def plain_tokens(text: str, contexts: dict[str, str]) -> Iterator[tuple[str, int, int]]:
     """(context, start, end) of the tokens after the given contexts that are short or hold no digit."""
-    for m in _WORD_AND_EDGE.finditer(text) if contexts else ():
+    lowered = text.lower()
+    if not any("0" in before or _TOKEN.match(before)[0] in lowered for before in contexts):
+        return  # most texts hold none of the words
+    for m in _WORD_AND_EDGE.finditer(text):
         if (before := _context(m[0][-40:])) in contexts:
             start = m.end()
             token = _TOKEN.match(text, start)[0].rstrip(_CLOSING)
