@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navlens.llm import (
-    contamination, language, near_duplicates, neighbours, packing, personal_data, quality, sharding, token_counts, toxicity,
+    contamination, language, manifest, near_duplicates, neighbours, packing, personal_data, quality, sharding, token_counts, toxicity,
+    voronoi_join, whitening,
 )
 from navlens.session import stage_table
 from navlens.sources.tables import read_table
@@ -110,3 +111,53 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
               for k in ("email", "ip", "card", "phone")]
     return found.select("doc_id", *counts, F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
                         span_list(F.col("spans")).alias("spans"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's leaf, its source's root and the root of all, with a trial of its witness.
+
+    In half of the documents (by a hash of their id) the line breaks are taken out;
+    ``verified`` tells whether the document as it then is still leads to the root.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    others = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    altered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))) \
+        .otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", manifest.row_digest([*others, F.col("text")]).alias("leaf"),
+                         manifest.row_digest([*others, altered]).alias("received"))
+    found = manifest.merkle_witnesses(leaves.withColumn("digest", F.col("leaf")), "source", ["doc_id", "leaf"], "digest")
+    siblings = F.array_join(F.transform("witness", lambda s: F.concat(s["before"], s["after"])), "")
+    return found.select("doc_id", "leaf", F.col("tree_root").alias("subroot"), "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                        manifest.folded(F.col("received"), F.col("witness")).alias("folded_root")) \
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def in_steps(vector: str) -> Column:
+    """A vector's entries in whole steps of 1/256, rounded down."""
+    return F.transform(vector, lambda c: F.floor(c.cast("double") * 256))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str, components: int = 4) -> DataFrame:
+    """The first whitened components of every embedding, and its exact distance from the mean.
+
+    ``deviation`` is the squared distance times the squared number of fitted vectors; null if it exceeds a long.
+    """
+    usable = whitening.finite_vectors(read_table(spark, data_dir, "embeddings"), "embedding")
+    vectors = stage_table(usable.select("vec_id", in_steps("embedding").alias("x")), "embedding-steps")
+    model = whitening.fit(vectors, "x", components)
+    if model is None:
+        return spark.createDataFrame([], "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double")
+    whole = "decimal(38,0)"
+    apart = F.zip_with("x", F.array(*[F.lit(s) for s in model.sums]), lambda x, s: (x * model.count - s).cast("decimal(19,0)"))
+    deviation = F.aggregate(apart, F.lit(0).cast(whole), lambda total, d: (total + d * d).cast(whole)).try_cast("bigint")
+    rows = whitening.whiten(vectors.withColumn("deviation", deviation).select("vec_id", "x", "deviation"), "x", model)
+    explained = F.array(*[F.lit(e) for e in model.explained])
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("bigint").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def highest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 highest inner products of every fiftieth embedding with the others, in whole steps of 1/256."""
+    usable = whitening.finite_vectors(read_table(spark, data_dir, "embeddings"), "embedding")
+    return voronoi_join.top_products(usable.select("vec_id", in_steps("embedding").alias("x")), F.col("vec_id") % 50 == 0, 5, "vec_id", "x")
