@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import SparkContext, StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import DenseMatrix
@@ -57,8 +58,7 @@ def _times(matrix: BlockMatrix, factor: np.ndarray) -> DataFrame:
     """``place`` and ``v`` of the matrix times a small local one."""
     rows, cols = factor.shape
     local = DenseMatrix(rows, cols, factor.ravel(order="F"))
-    context = matrix.blocks.context
-    other = BlockMatrix(context.parallelize([((0, 0), local)], 1), rows, cols)
+    other = BlockMatrix(SparkContext.getOrCreate().parallelize([((0, 0), local)], 1), rows, cols)
     product = matrix.multiply(other).toIndexedRowMatrix()
     found = callMLlibFunc("getIndexedRows", product._java_matrix_wrapper._java_model)
     return found.toDF("place", "v").select("place", vector_to_array("v").alias("v"))
@@ -94,7 +94,7 @@ def fit(vectors: DataFrame, vector: str, components: int) -> Whitening | None:
     totals = distinct.agg(F.count(F.lit(1)), *[F.sum(F.col("x")[i]) for i in range(width)]).first()
     model = Whitening(totals[0], list(totals[1:]), np.empty((width, 0)), [], 0.0)
     rows = stage_table(number_rows(distinct, "all").select("place", model.centred(F.col("x")).alias("v")), "centred")
-    matrix = _block_matrix(rows)
+    matrix = _block_matrix(rows).persist(StorageLevel.DISK_ONLY)  # products read it several times
     variances, directions = np.linalg.eigh(_scatter(matrix) / model.count)
     total = variances.sum()
     chosen = [i for i in np.argsort(-variances, kind="stable")[:components] if variances[i] > 1e-12 * total > 0]
@@ -103,6 +103,7 @@ def fit(vectors: DataFrame, vector: str, components: int) -> Whitening | None:
         model.explained = (variances[chosen] / total).tolist()
         whitened = _block_matrix(stage_table(_times(matrix, model.projection), "whitened"))
         model.identity_error = float(np.abs(_scatter(whitened) / model.count - np.eye(len(chosen))).max())
+    matrix._java_matrix_wrapper._java_model.blocks().unpersist(False)
     return model
 
 
