@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from navlens.llm.words import Words, find_words, slices
+from navlens.llm.words import Words, computed_once, find_words, slices
 from navlens.session import stage_table
 
 # Benchmark text that one set of windows may cover; a larger benchmark is worked off in blocks.
@@ -145,16 +145,13 @@ def _find(docs: DataFrame, asked: DataFrame, n: int, key: str, text: str) -> Dat
     windows = Windows([(r.item, r.text) for r in asked.collect()], n)
     shared = docs.sparkSession.sparkContext.broadcast(windows)
 
-    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts, hits, items = _search_batch(shared.value, batch.column(1))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(hits, _HITS_ARROW),
-                 pa.array(items, pa.list_(pa.string()))], names=[key, "n_words", "hits", "items"])
+    def searched(texts: pa.Array) -> pa.Array:
+        counts, hits, items = _search_batch(shared.value, texts)
+        return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(hits, _HITS_ARROW),
+                                           pa.array(items, pa.list_(pa.string()))], names=["n_words", "hits", "items"])
 
-    kind = docs.schema[key].dataType.simpleString()
-    rows = docs.select(F.col(key), F.col(text).cast("string").alias("_text")).mapInArrow(
-        searched, f"`{key}` {kind}, n_words bigint, hits {_HITS}, items array<string>")
+    found = computed_once(searched, f"n_words bigint, hits {_HITS}, items array<string>")
+    rows = docs.select(F.col(key), found(F.col(text).cast("string")).alias("_found")).select(key, "_found.*")
     return rows.select(key, "n_words", _hit_words().alias("n_hit"), "hits", "items")
 
 

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from navlens.llm.words import computed_once
 from navlens.session import stage_table
 
 KINDS = ("email", "ip", "card", "phone", "secret")
@@ -245,37 +246,34 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """
     shared = docs.sparkSession.sparkContext.broadcast(trusted_contexts(docs.select(F.col(text).cast("string"))))
 
-    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            base, spans = [], []
-            for value in batch.column(1):
-                whole = value.as_py() or ""
-                fixed = fixed_forms(whole)
-                for out, found in ((base, fixed), (spans, all_spans(whole, fixed, *shared.value))):
-                    out.append([{"kind": k, "start": a, "end": b} for k, a, b in found])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(base, _SPANS_ARROW), pa.array(spans, _SPANS_ARROW)],
-                                             names=[key, "base", "spans"])
+    def marked(texts: pa.Array) -> pa.Array:
+        base, spans = [], []
+        for value in texts:
+            whole = value.as_py() or ""
+            fixed = fixed_forms(whole)
+            for out, found in ((base, fixed), (spans, all_spans(whole, fixed, *shared.value))):
+                out.append([{"kind": k, "start": a, "end": b} for k, a, b in found])
+        return pa.StructArray.from_arrays([pa.array(base, _SPANS_ARROW), pa.array(spans, _SPANS_ARROW)], names=["base", "spans"])
+
+    found = computed_once(marked, f"base {_SPANS}, spans {_SPANS}")(F.col(text).cast("string"))
+    return docs.select(F.col(key), found.alias("_found")).select(key, "_found.*")
 
-    kind = docs.schema[key].dataType.simpleString()
-    return docs.select(F.col(key), F.col(text).cast("string").alias("_text")).mapInArrow(
-        marked, f"`{key}` {kind}, base {_SPANS}, spans {_SPANS}")
 
+def redacted_text(text: str, spans: str) -> Column:
+    """Column ``text`` with each span of its own row replaced by its kind in square brackets.
 
-def replace_spans(whole: str | None, spans: list | None) -> str | None:
-    """The text with each span replaced by its kind in square brackets; overlapping spans are one, of the first's kind."""
-    if not spans:
-        return whole
-    out, done = [], 0
-    for s in spans:
-        if s["start"] >= done:
-            out += [whole[done:s["start"]], f"[{s['kind']}]"]
-        done = max(done, s["end"])
-    return "".join(out) + whole[done:]
+    Overlapping spans are replaced as one, of the first's kind.
+    """
+    whole = F.col(text)
 
+    def replaced(state: Column, span: Column) -> Column:
+        gap = F.substring(whole, state["done"] + 1, span["start"] - state["done"])
+        out = F.when(span["start"] >= state["done"], F.concat(state["out"], gap, F.lit("["), span["kind"], F.lit("]"))).otherwise(state["out"])
+        return F.struct(F.greatest(state["done"], span["end"]).alias("done"), out.alias("out"))
 
-def redacted_text(text: str, spans: str) -> Column:
-    """Column ``text`` with the spans of its own row replaced."""
-    return F.udf(replace_spans, "string", useArrow=True)(text, spans)
+    begin = F.struct(F.lit(0).alias("done"), F.lit("").alias("out"))
+    clean = F.aggregate(spans, begin, replaced, lambda state: F.concat(state["out"], F.substring(whole, state["done"] + 1, F.length(whole))))
+    return F.when(F.size(spans) > 0, clean).otherwise(whole)
 
 
 def redact(docs: DataFrame, found: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

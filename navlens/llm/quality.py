@@ -9,8 +9,6 @@ both what a text holds and what it lacks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -18,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navlens.llm.sampling import labelled_sample
-from navlens.llm.words import slices
+from navlens.llm.words import computed_once, slices
 
 WIDTH = 6
 HALF = 21 * WIDTH
@@ -176,11 +174,8 @@ def score(docs: DataFrame, net: ByteNetwork, key: str = "doc_id", text: str = "t
     """
     shared = docs.sparkSession.sparkContext.broadcast(net)
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [shared.value.predict(data, offsets) for _, _, data, offsets in slices(batch.column(1), 1 << 18)]
-            scores = np.concatenate(parts).astype(float) if parts else np.empty(0)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], names=[key, "score"])
+    def scored(texts: pa.Array) -> pa.Array:
+        parts = [shared.value.predict(data, offsets) for _, _, data, offsets in slices(texts, 1 << 18)]
+        return pa.array(np.concatenate(parts).astype(float) if parts else np.empty(0))
 
-    kind = docs.schema[key].dataType.simpleString()
-    return docs.select(F.col(key), F.col(text).cast("string")).mapInArrow(scored, f"`{key}` {kind}, score double")
+    return docs.select(F.col(key), computed_once(scored, "double")(F.col(text).cast("string")).alias("score"))

@@ -7,11 +7,12 @@ per word. Hashes are 64-bit polynomial sums, equal in every process.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
 
@@ -103,6 +104,15 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets), sums)
 
 
+def computed_once(function: Callable, kind: str) -> Callable:
+    """A column function that runs ``function`` on Arrow arrays in Python workers.
+
+    Only its arguments leave the JVM, the other columns of a row wait there. It counts as
+    nondeterministic, so a filter on its result never makes Spark compute it twice.
+    """
+    return F.arrow_udf(function, kind).asNondeterministic()
+
+
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes and offsets of an Arrow string column; null texts are empty."""
     if isinstance(column, pa.ChunkedArray):
