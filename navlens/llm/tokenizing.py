@@ -11,7 +11,7 @@ import unicodedata
 
 from tokenizers import Tokenizer
 
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 150_000
 _MARKS = ".,;:!?%#&$*()|\""
 
 
