@@ -7,6 +7,9 @@ travels with its row, or is joined by a row number of its own.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +19,25 @@ from navlens.session import stage_table
 from navlens.sources.tables import read_table
 
 
+# Texts go to Python workers in batches of at most this size, so that long ones don't fill their memory.
+BATCH_SIZE = "8m"
+
+
+def _in_small_batches(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Limit the session's Arrow batches when ``stage`` is called; the limit stays, as its result is computed later."""
+    @wraps(stage)
+    def limited(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_SIZE)
+        return stage(spark, docs, sf_dir)
+    return limited
+
+
 def _whole_rows(docs: DataFrame) -> DataFrame:
     """Texts keyed by their whole row, so that findings need no join."""
     return docs.select(F.struct("*").alias("row"), "text")
 
 
+@_in_small_batches
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject; all of them without labelled texts of both kinds."""
     net = quality.train(docs, read_table(spark, sf_dir, "labels"), "quality")
@@ -29,6 +46,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return quality.score(_whole_rows(docs), net, "row").where("score >= 0.5").select("row.*")
 
 
+@_in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of every class of near duplicates.
 
@@ -42,12 +60,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return rows.join(rejected, "_row", "left_anti").select(docs.columns)
 
 
+@_in_small_batches
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth is benchmark text."""
     found = contamination.find_contamination(_whole_rows(docs), read_table(spark, sf_dir, "benchmark"), key="row")
     return found.where((F.col("n_hit") == 0) | (20 * F.col("n_hit") < F.col("n_words"))).select("row.*")
 
 
+@_in_small_batches
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data and credentials replaced by their kind."""
     found = personal_data.find_personal_data(_whole_rows(docs), "row").select("row.*", "spans")
@@ -55,6 +75,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
+@_in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of every document in training sequences."""
     return pack_documents(docs)
