@@ -147,16 +147,16 @@ def nav_restatements(prices: DataFrame) -> DataFrame:
 def peer_benchmark_metrics(clean: DataFrame, universe: DataFrame) -> DataFrame:
     """Beta, correlation and tracking error against the mean return of the other schemes in the category group.
 
-    Group sums are exact decimals, so that taking a scheme's own return out leaves no
-    rounding error and a constant benchmark is recognised.
+    Group sums and means are decimals, so that taking a scheme's own return out leaves no
+    rounding error, and a constant benchmark is recognised for any number of peers.
     """
     day = ["category_group_clean", "nav_date"]
     returns = stage_table(clean.where("daily_return is not null").join(universe.select("scheme_code", "category_group_clean"), "scheme_code")
-                          .select("scheme_code", *day, "daily_return", F.col("daily_return").cast("decimal(38,20)").alias("_exact")))
-    sums = returns.groupBy(*day).agg(F.sum("_exact").alias("_sum"), F.count(F.lit(1)).alias("_schemes")).where("_schemes > 1")
-    r, p = F.col("daily_return"), F.col("_peer")
-    peer = (F.col("_sum") - F.col("_exact")).cast("double") / (F.col("_schemes") - 1)
-    moves = F.min(p) < F.max(p)
+                          .select("scheme_code", *day, "daily_return", F.col("daily_return").cast("decimal(33,18)").alias("_exact")))
+    sums = returns.groupBy(*day).agg(F.sum("_exact").cast("decimal(36,18)").alias("_sum"), F.count(F.lit(1)).alias("_schemes")).where("_schemes > 1")
+    r, p = F.col("daily_return"), F.col("_peer").cast("double")
+    peer = (F.col("_sum") - F.col("_exact")) / (F.col("_schemes") - 1).cast("decimal(10,0)")
+    moves = F.min("_peer") < F.max("_peer")
     correlation = F.try_divide(F.covar_samp(r, p), F.stddev_samp(r) * F.stddev_samp(p))
     return (join_on_groups(returns, sums, day, "inner").withColumn("_peer", peer)
             .groupBy("scheme_code", "category_group_clean").agg(

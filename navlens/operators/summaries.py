@@ -1,4 +1,4 @@
-"""Roll-ups per category group, category and fund house."""
+"""Roll-ups per category group, category and fund house. Inputs have one row per scheme."""
 
 from __future__ import annotations
 
@@ -49,8 +49,8 @@ def direct_regular_comparison(analytics: DataFrame) -> DataFrame:
     cagr = F.col("cagr_3y")
     group = ["category_group_clean", "category", "category_sub"]
     out = rows.groupBy(*group).agg(
-        F.count_distinct(F.when(direct, F.col("scheme_code"))).alias("direct_schemes"),
-        F.count_distinct(F.when(regular, F.col("scheme_code"))).alias("regular_schemes"),
+        F.count_if(direct).alias("direct_schemes"),
+        F.count_if(regular).alias("regular_schemes"),
         F.avg(F.when(direct, cagr)).alias("avg_direct_3y_cagr"),
         F.avg(F.when(regular, cagr)).alias("avg_regular_3y_cagr"),
     )
@@ -70,8 +70,8 @@ def growth_idcw_comparison(analytics: DataFrame) -> DataFrame:
     idcw = F.col("scheme_option") == F.lit("IDCW")
     cagr = F.col("cagr_3y")
     return rows.groupBy("category_group_clean").agg(
-        F.count_distinct(F.when(growth, F.col("scheme_code"))).alias("growth_schemes"),
-        F.count_distinct(F.when(idcw, F.col("scheme_code"))).alias("idcw_schemes"),
+        F.count_if(growth).alias("growth_schemes"),
+        F.count_if(idcw).alias("idcw_schemes"),
         F.avg(F.when(growth, cagr)).alias("avg_growth_3y_cagr"),
         F.avg(F.when(idcw, cagr)).alias("avg_idcw_3y_cagr"),
     )
@@ -81,12 +81,8 @@ def amc_analytics(analytics: DataFrame) -> DataFrame:
     """Per fund house with a 3-year CAGR: counts by group and activity, level and
     spread of 3-year CAGR, mean volatility and drawdown."""
     rows = _with_cagr(analytics)
-    code = F.col("scheme_code")
-    aggs = [F.count_distinct(code).alias("total_schemes"),
-            F.count_distinct(F.when(F.col("is_active"), code)).alias("active_schemes")]
-    for name, label in GROUPS:
-        aggs.append(F.count_distinct(
-            F.when(F.col("category_group_clean") == F.lit(label), code)).alias(name))
+    aggs = [F.count(F.lit(1)).alias("total_schemes"), F.count_if("is_active").alias("active_schemes")]
+    aggs += [F.count_if(F.col("category_group_clean") == F.lit(label)).alias(name) for name, label in GROUPS]
     aggs += [
         F.avg("cagr_3y").alias("average_3y_cagr"),
         F.avg("annualized_volatility").alias("average_volatility"),

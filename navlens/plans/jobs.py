@@ -13,13 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navlens.operators import dashboard, history, investigate, quality, ranking, series, summaries
+from navlens.operators import continuity, dashboard, history, investigate, peers, quality, ranking, regimes, series, summaries
 from navlens.operators import logos, metrics
 from navlens.operators.universe import eligible_by_category as _eligible
 from navlens.plans import pipelines
 from navlens.plans.data import FundData
-from navlens.session import run_dir
-from navlens.sources.tables import read_table, typed_prices
+from navlens.session import run_dir, stage_table
+from navlens.sources.tables import price_dates, read_table, typed_prices
 
 # ------------------------------------------------------------------ ingest
 
@@ -360,6 +360,46 @@ def performance_risk_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipelines.performance_risk_job(spark, data_dir, run_dir(spark, "performance-risk")).tables["performance_risk_page"]
 
 
+def break_adjusted_nav(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Universe prices in one unit across unit breaks (written with the list of restated schemes)."""
+    return pipelines.break_adjustment_job(spark, data_dir, run_dir(spark, "restated")).tables["break_adjusted_nav"]
+
+
+def catalogue_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue dates and flags beside those of the feed (written with the number of differing schemes)."""
+    return pipelines.reconciliation_job(spark, data_dir, run_dir(spark, "reconciliation")).tables["catalogue_feed_reconciliation"]
+
+
+def missing_price_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of business days on which a running scheme has no price."""
+    return continuity.missing_price_days(stage_table(price_dates(read_table(spark, data_dir, "nav_history")), "price-dates"))
+
+
+def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return regimes.volatility_regimes(FundData(spark, data_dir).clean)
+
+
+def similar_return_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return peers.similar_return_series(FundData(spark, data_dir).clean)
+
+
+def category_return_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    fd = FundData(spark, data_dir)
+    return peers.category_return_index(fd.clean, fd.universe)
+
+
+def performance_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    fd = FundData(spark, data_dir)
+    return peers.performance_persistence(metrics.annual_returns(fd.clean), fd.universe)
+
+
+def plan_cost_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each fund's Direct plan earned a year beyond its Regular plan, whether or not they are active."""
+    schemes = FundData(spark, data_dir, plan=None, active_only=False).universe.where(F.col("scheme_plan").isin("Direct", "Regular"))
+    prices = typed_prices(series.restrict_to(read_table(spark, data_dir, "nav_history"), schemes))
+    return peers.plan_cost_comparison(schemes, stage_table(series.valid_prices(prices), "plan-prices"))
+
+
 # --------------------------------------------------------- profile and checks
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,14 +13,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navlens.operators import dashboard, investigate, quality, ranking, series, summaries
+from navlens.operators import continuity, dashboard, investigate, quality, ranking, series, summaries
 from navlens.operators import metrics
 from navlens.operators.logos import logo_mapping, logo_status_summary
 from navlens.operators.universe import universe_summary
 from navlens.plans.data import DEFAULT_AS_OF, FundData
 from navlens.session import stage_table
 from navlens.sources.export import export_tables, read_csv_table, write_csv_table
-from navlens.sources.tables import read_table, typed_prices
+from navlens.sources.tables import price_dates, read_table, typed_prices
 
 
 @dataclass
@@ -244,6 +244,23 @@ def performance_risk_job(spark: SparkSession, data_dir: str, out_dir: str, k: in
     return res
 
 
+def break_adjustment_job(spark: SparkSession, data_dir: str, out_dir: str) -> JobResult:
+    """Prices restated across unit breaks, with the list of the schemes concerned."""
+    res = _write(spark, out_dir, {"break_adjusted_nav": continuity.break_adjusted_nav(FundData(spark, data_dir).returns)})
+    res.tables.update(_write(spark, out_dir, {"restated_schemes": continuity.restated_schemes(res.tables["break_adjusted_nav"])}).tables)
+    return res
+
+
+def reconciliation_job(spark: SparkSession, data_dir: str, out_dir: str, as_of: str = DEFAULT_AS_OF) -> JobResult:
+    """The catalogue's dates and flags beside the feed's, with the number of differing schemes per field."""
+    fd = FundData(spark, data_dir)
+    found = continuity.catalogue_against_feed(fd.schemes, price_dates(fd.feed), as_of)
+    res = _write(spark, out_dir, {"catalogue_feed_reconciliation": found})
+    counts = continuity.reconciliation_counts(res.tables["catalogue_feed_reconciliation"])
+    res.reports.update(_write(spark, out_dir, {}, {"differing_schemes": counts}).reports)
+    return res
+
+
 def quarantine_job(spark: SparkSession, data_dir: str, out_dir: str) -> JobResult:
     """Raw price rows that cannot be used, with the reason, written for review."""
     fd = FundData(spark, data_dir)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navlens.functions.columns import lenient_double, parse_nav
+from navlens.sources.export import read_csv_table
 
 # Typed price table (one row per feed row, repeats kept).
 PRICE_COLUMNS = ["scheme_code", "nav_date", "nav", "scheme_name", "isin", "published_at"]
@@ -52,6 +53,11 @@ def typed_prices(feed: DataFrame) -> DataFrame:
     )
 
 
+def price_dates(feed: DataFrame) -> DataFrame:
+    """One row per scheme and date with a price above 0 in the feed."""
+    return feed.where(parse_nav("nav") > 0).select("scheme_code", F.col("date").cast("date").alias("nav_date")).distinct()
+
+
 def typed_catalogue(raw: DataFrame) -> DataFrame:
     """The supplier catalogue with declared types.
 
@@ -77,6 +83,5 @@ def load_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalogue_from_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The typed catalogue read from the supplier's CSV file (all columns as text)."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return typed_catalogue(raw)
+    """The typed catalogue read from a CSV table as ``write_csv_table`` writes it."""
+    return typed_catalogue(read_csv_table(spark, path))

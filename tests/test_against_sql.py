@@ -6,7 +6,7 @@ import pytest
 
 from navlens.plans import jobs
 from navlens.plans.oracle import oracle_queries
-from navlens.streaming import feed
+from navlens.streaming import feed, lateness
 from oracle_compare import compare
 
 from conftest import data_root
@@ -15,7 +15,7 @@ REPORTS = sorted(oracle_queries())
 
 
 def report(name):
-    return getattr(jobs, name, None) or getattr(feed, name)
+    return next(getattr(module, name) for module in (jobs, feed, lateness) if hasattr(module, name))
 
 
 def test_every_report_with_sql_has_a_function():

@@ -37,7 +37,7 @@ def test_no_pairs_and_no_python(spark, sf001, name):
 
 def test_only_logo_parsing_runs_python(spark, sf001):
     plan = plan_text(jobs.best_logo_per_page(spark, sf001))
-    assert "MapInPandas" in plan
+    assert "MapInArrow" in plan and not any(node in plan for node in PYTHON_NODES if node != "ArrowEvalPython")
 
 
 def test_clean_analytics_reads_only_needed_columns(spark, sf001):
