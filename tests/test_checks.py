@@ -52,6 +52,13 @@ def test_duplicate_checks_on_planted_repeats(spark):
     assert keys == {1: 4}
 
 
+def test_csv_keeps_every_text(spark, tmp_path):
+    texts = [None, "", " ", "\\N", "\\", "\\\\N", '"', 'a "b", c', "one\ntwo", "one\r\ntwo\r", "\n", ",", " x ", "é–漢", "null", "\\\"", "#x"]
+    rows = [(str(i), a, b) for i, (a, b) in enumerate((a, b) for a in texts for b in texts)]
+    path = write_csv_table(spark.createDataFrame(rows, "n string, a string, b string"), str(tmp_path / "texts"))
+    assert sorted(map(tuple, read_csv_table(spark, path).collect())) == sorted(rows)
+
+
 def test_catalogue_csv_round_trip(spark, odd, tmp_path):
     raw = spark.read.parquet(os.path.join(odd, "scheme_master.parquet"))
     as_text = raw.select(*[F.col(c).cast("string").alias(c) for c in raw.columns])

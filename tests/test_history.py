@@ -5,6 +5,7 @@ import math
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from navlens.operators import history, metrics, series
 from navlens.plans import jobs, pipelines
@@ -73,6 +74,17 @@ def test_constant_benchmark_has_no_beta(spark):
     assert (row.beta, row.correlation) == (None, None) and row.tracking_error > 0
 
 
+def test_steady_peers_are_constant_however_many_have_a_price(spark):
+    days = ["2024-01-01", "2024-01-02", "2024-01-03", "2024-01-04"]
+    steady = [10, 11, 12.1, 13.31]
+    clean = returns_of(spark, list(zip(days, [10, 11, 10, 12])), list(zip(days, steady)), *[list(zip(days[:3], steady))] * 3)
+    universe = spark.createDataFrame([(i, "a") for i in range(1, 6)], "scheme_code bigint, category_group_clean string")
+    rounded = clean.withColumn("daily_return", F.when(F.col("scheme_code") > 1, F.lit(0.1) * F.signum("nav")).otherwise(F.col("daily_return"))) \
+        .where("previous_nav is not null")
+    row = history.peer_benchmark_metrics(rounded, universe).where("scheme_code = 1").first()
+    assert (row.observations, row.beta, row.correlation) == (3, None, None)
+
+
 def test_price_changed_and_changed_back(spark):
     at = [dt.datetime(2024, 1, day) for day in (1, 2, 3)]
     rows = [(1, D("2024-01-01"), Decimal(v), t) for v, t in zip(("10", "11", "10"), at)] + [(2, D("2024-01-01"), Decimal("5"), t) for t in at]

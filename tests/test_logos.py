@@ -1,5 +1,8 @@
 """Logo selection: parsing, scoring, choice, verification, merge and status."""
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from navlens.operators import logos
 from navlens.plans import pipelines
 
@@ -111,3 +114,17 @@ def test_job_keeps_exact_text_and_finished_houses(spark, tmp_path):
     write_tables(spark, tmp_path / "second", [(1, "Fine", "fine.example", "https://fine.example/old.png", "UNVERIFIED")])
     again = pipelines.logo_job(spark, str(tmp_path / "second"), str(tmp_path / "run2"), resume_from=str(tmp_path / "run1" / "amc_logo_mapping"))
     assert {r.amc: (r.logo_url, r.status) for r in again.tables["amc_logo_mapping"].collect()} == got
+
+
+def test_odd_markup_is_skipped_as_a_comment(spark):
+    good = '<img src="after.png">'
+    assert candidates(spark, f"<![foo[x]]>{good}") == [(1, "img", "https://fund.example/home/after.png")]
+    assert candidates(spark, f"<![<img src=d>{good}") == [(1, "img", "https://fund.example/home/after.png")]
+    assert candidates(spark, f"<![CDATA[x]]>{good}<![if !IE]><![endif]>") == [(1, "img", "https://fund.example/home/after.png")]
+    assert candidates(spark, f"{good}<![foo[") == [(1, "img", "https://fund.example/home/after.png")]
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.sampled_from(["<", ">", "!", "[", "]", "-", "--", "/", "?", "&", "#", "=", '"', "'", "img", "src", "CDATA[", "DOCTYPE", "x", " ", "script", "style", "\x00"])))
+def test_no_markup_stops_the_parser(parts):
+    logos.elements_of("".join(parts))

@@ -35,6 +35,11 @@ def test_no_pairs_and_no_python(spark, sf001, name):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
+@pytest.mark.parametrize("name", ["direct_regular_comparison", "growth_idcw_comparison", "amc_analytics", "top_amcs"])
+def test_schemes_are_counted_without_copying_rows(spark, sf001, name):
+    assert "Expand" not in plan_text(getattr(jobs, name)(spark, sf001))
+
+
 def test_only_logo_parsing_runs_python(spark, sf001):
     plan = plan_text(jobs.best_logo_per_page(spark, sf001))
     assert "MapInArrow" in plan and not any(node in plan for node in PYTHON_NODES if node != "ArrowEvalPython")

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from navlens.plans.oracle import oracle_queries
-from navlens.streaming import feed
+from navlens.streaming import feed, lateness
 from oracle_compare import compare
 
 from conftest import data_root
@@ -71,3 +71,16 @@ def test_restarted_stream_equals_batch_answer(spark, tmp_path, folder):
     expected = raw.where(~F.coalesce(parse_nav("nav") > 0, F.lit(False)))
     assert quarantined.count() == expected.count()
     assert quarantined.exceptAll(expected).count() == 0
+
+
+def test_restarted_lateness_counts_every_price_once(spark, tmp_path):
+    data_dir = os.path.join(data_root(), "odd")
+    (tmp_path / "staged").mkdir()
+    (tmp_path / "source").mkdir()
+    files = _split_by_arrival(os.path.join(data_dir, "nav_history.parquet"), str(tmp_path / "staged"), 4)
+    for part in (files[2:], files[:2]):  # the later half first: order plays no part
+        for f in part:
+            os.link(f, tmp_path / "source" / os.path.basename(f))
+        found = lateness.run_lateness(spark, str(tmp_path / "source"), str(tmp_path / "out"), max_files_per_trigger=1)
+    problems = compare(found, oracle_queries()["feed_lateness_windows"], data_dir)
+    assert not problems, "\n".join(problems)
