@@ -7,9 +7,9 @@ Spark scores the graph of patterns and instances round by round: a pattern is as
 trusted as the instances that it finds, an instance as the patterns that find it.
 Lexical patterns that end up trusted then mark identifiers of unknown form.
 
-Tokens that are short or hold no digit could be any word, and some patterns end in
-plain prose. Such tokens count only after patterns that mostly precede identifiers
-when every token after them is counted.
+Some patterns are everyday words. They lose their trust when every token after them is
+counted, those that are short or hold no digit included; what then remains, such as the
+name of a field, marks identifiers whatever characters they are made of.
 """
 
 from __future__ import annotations
@@ -41,8 +41,8 @@ _SECRETS = (re.compile(r"AKIA[0-9A-Z]{16}(?![0-9A-Za-z])"),
             re.compile(r"[0-9a-fA-F]{40}(?![0-9A-Za-z])(?<![0-9A-Za-z].{40})"))
 _EDGE = re.compile(r"[\s\"'`=:;,()<>|]")
 _LEFT = re.compile(r"[^\s\"'`=:;,()<>|]*[\s\"'`=:;,()<>|]*\Z")
-_WORD_AND_EDGE = re.compile(r"[^\s\"'`=:;,()<>|]++(?:[\s\"'`=:;,()<>|]++|\Z)")
-_TOKEN = re.compile(r"[^\s\"'`=:;,()<>|]*")
+_INNER = r"[^\s\"'`=:;,()<>|]"
+_TOKEN = re.compile(f"{_INNER}*")
 _CLOSING = ".!?*#%&$"
 _LEAST_CHARS = 6
 
@@ -140,17 +140,28 @@ def _context(before: str) -> str:
     return re.sub(r"\s+", " ", re.sub(r"[0-9]", "0", before.lower()))
 
 
-def plain_tokens(text: str, contexts: dict[str, str]) -> Iterator[tuple[str, int, int]]:
+def _lowered(text: str) -> str:
+    """The text in lower case, character by character, so that places stay the same."""
+    low = text.lower()
+    return low if len(low) == len(text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+
+
+@lru_cache(8)
+def _any_of(contexts: frozenset[str]) -> re.Pattern:
+    """Finds the contexts, each from the start of its word up to the next token, in lowered text."""
+    forms = ("".join({"0": "[0-9]", " ": r"\s+"}.get(c) or re.escape(c) for c in before) for before in sorted(contexts))
+    return re.compile(rf"(?<!{_INNER})(?:{'|'.join(forms)})(?={_INNER})")
+
+
+def plain_tokens(text: str, contexts: frozenset[str]) -> Iterator[tuple[str, int, int]]:
     """(context, start, end) of the tokens after the given contexts that are short or hold no digit."""
-    lowered = text.lower()
-    if not any("0" in before or _TOKEN.match(before)[0] in lowered for before in contexts):
-        return  # most texts hold none of the words
-    for m in _WORD_AND_EDGE.finditer(text):
-        if (before := _context(m[0][-40:])) in contexts:
-            start = m.end()
-            token = _TOKEN.match(text, start)[0].rstrip(_CLOSING)
-            if token and (len(token) < _LEAST_CHARS or not _DIGIT.search(token)):
-                yield before, start, start + len(token)
+    if not contexts:
+        return
+    for m in _any_of(contexts).finditer(_lowered(text)):
+        start = m.end()
+        token = _TOKEN.match(text, start)[0].rstrip(_CLOSING)
+        if token and (len(token) < _LEAST_CHARS or not _DIGIT.search(token)):
+            yield _context(m[0]), start, start + len(token)
 
 
 def _ordered(spans: list[Span]) -> list[Span]:
@@ -163,7 +174,7 @@ def all_spans(text: str, base: list[Span], contexts: dict[str, str], fields: dic
     found = known + [(contexts[c["before"]], c["start"], c["end"]) for c in candidates(text, known)
                      if c["kind"] is None and c["before"] in contexts]
     starts, ends = [a for _, a, _ in known], list(accumulate((b for _, _, b in known), max))
-    for before, start, end in plain_tokens(text, fields):
+    for before, start, end in plain_tokens(text, frozenset(fields)):
         earlier = bisect_left(starts, end)
         if not earlier or ends[earlier - 1] <= start:
             found.append((fields[before], start, end))
@@ -201,9 +212,11 @@ def trusted_patterns(instances: DataFrame, rounds: int = 4, least: float = 0.6,
 def trusted_contexts(texts: DataFrame, least_known: float = 0.25) -> tuple[dict[str, str], dict[str, str]]:
     """Kinds by trusted pattern: all of them, and those after which tokens of any form are identifiers.
 
-    ``texts`` has one string column. The second group holds patterns of e-mail addresses
-    and credentials, as the other kinds always have digits. Among the distinct values after
-    such a pattern, at least ``least_known`` are no plain tokens; others are prose.
+    ``texts`` has one string column. Everyday words also precede identifiers now and then,
+    so every token after a pattern counts: among the distinct values, at least
+    ``least_known`` must be no plain tokens, or the pattern is prose and is dropped. The
+    second group holds the patterns of e-mail addresses and credentials, as the other
+    kinds always have digits.
     """
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -218,9 +231,9 @@ def trusted_contexts(texts: DataFrame, least_known: float = 0.25) -> tuple[dict[
     instances = stage_table(texts.mapInArrow(scanned, "kind string, value string, before string, make_up string"), "entities")
     contexts = {r.before: r.found_kind for r in trusted_patterns(instances).collect()}
     # Without a word before it, a token has no context that tells it from others.
-    asked = {b: k for b, k in contexts.items() if k in ("email", "secret") and _TOKEN.match(b)[0]}
+    asked = frozenset(b for b in contexts if _TOKEN.match(b)[0].strip("0"))
     if not asked:
-        return contexts, {}
+        return {}, {}
 
     def followed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -232,8 +245,9 @@ def trusted_contexts(texts: DataFrame, least_known: float = 0.25) -> tuple[dict[
         return {r.before: r.n for r in values.select("before", "value").distinct().groupBy("before").agg(F.count(F.lit(1)).alias("n")).collect()}
 
     plain = sizes(texts.mapInArrow(followed, "before string, value string"))
-    known = sizes(instances.where(F.col("before").isin(list(asked))))
-    return contexts, {b: k for b, k in asked.items() if known[b] >= least_known * (known[b] + plain.get(b, 0))}
+    known = sizes(instances.where(F.col("before").isin(sorted(asked))))
+    kept = {b: contexts[b] for b in asked if known[b] >= least_known * (known[b] + plain.get(b, 0))}
+    return kept, {b: k for b, k in kept.items() if k in ("email", "secret")}
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

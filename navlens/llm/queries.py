@@ -104,13 +104,18 @@ def span_list(spans: Column) -> Column:
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds personal data; the counts are of entities with a fixed form."""
+    """Where each document holds personal data.
+
+    ``n_email`` to ``n_phone`` count entities of the four fixed forms, ``n_spans`` everything found,
+    and ``n_secret`` the credentials among it.
+    """
     found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
     kinds = F.transform("base", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("bigint").alias(f"n_{k}")
               for k in ("email", "ip", "card", "phone")]
     return found.select("doc_id", *counts, F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
-                        span_list(F.col("spans")).alias("spans"))
+                        span_list(F.col("spans")).alias("spans"), F.size("spans").cast("bigint").alias("n_spans"),
+                        F.size(F.filter("spans", lambda s: s["kind"] == "secret")).cast("bigint").alias("n_secret"))
 
 
 def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
