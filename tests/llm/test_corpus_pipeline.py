@@ -1,5 +1,7 @@
 """Stages of the corpus preparation on small rows made up for these tests."""
 
+import os
+
 import pytest
 
 import corpus_pipeline
@@ -40,3 +42,21 @@ def test_quality_needs_labels_of_both_kinds(spark, tmp_path):
     for name, rows in (("none", labels.limit(0)), ("one", labels), ("other", labels.selectExpr("doc_id", "0 as quality"))):
         rows.write.parquet(str(tmp_path / name / "labels.parquet"))
         assert _kept(corpus_pipeline.drop_low_quality(spark, docs, str(tmp_path / name))) == _kept(docs)
+
+
+def test_all_stages_run_from_end_to_end(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    docs = {r.doc_id for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    pieces = corpus_pipeline.run(spark, folder).toPandas()
+    assert set(pieces["doc_id"]) < docs and pieces["doc_id"].nunique() > len(docs) / 2
+    for _, part in pieces.sort_values("start").groupby("doc_id"):  # every token of a kept document lies in one piece
+        assert part["length"].sum() == part["doc_tokens"].iloc[0] and (part["start"] == part["length"].cumsum() - part["length"]).all()
+    for _, part in pieces.sort_values("offset").groupby("sequence_id"):
+        assert part["length"].sum() <= 4096 and (part["offset"] == part["length"].cumsum() - part["length"]).all()
+
+
+def test_stages_take_empty_tables(spark, folder, tmp_path):
+    path, _ = folder
+    spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, _docs(spark, []), path).count() == 0
