@@ -23,7 +23,7 @@ def export_tables(tables: Mapping[str, DataFrame], out_dir: str) -> dict[str, st
 
 # Keep text as it is: empty text apart from null, spaces at either end, quotes and line breaks.
 _EXACT_TEXT = {"header": True, "encoding": "UTF-8", "nullValue": "\\N", "ignoreLeadingWhiteSpace": False,
-               "ignoreTrailingWhiteSpace": False, "escape": '"', "quoteAll": True, "multiLine": True, "lineSep": "\n"}
+               "ignoreTrailingWhiteSpace": False, "escape": '"', "multiLine": True, "lineSep": "\n"}
 
 
 def write_csv_table(df: DataFrame, path: str) -> str:
