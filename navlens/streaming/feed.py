@@ -2,38 +2,49 @@
 
 Flow::
 
-    raw feed stream --ingest--> resolved batches + quarantine batches
-    resolved batches (file stream) --per-scheme state--> latest prices
-    resolved batches (file stream) --per-scheme state--> break alerts
-
-The ingest writes each micro-batch into a folder named after its batch id and
-replaces that folder when Spark replays the batch after a failure, so a restart
-neither loses nor repeats rows. Within a micro-batch, repeated rows of a
-(scheme, date) collapse in a partial aggregate before anything is written, so
-the per-scheme stateful steps downstream see at most one row per date and batch
-even for a scheme that the feed re-sends constantly. Resolution is "latest
-``published_at``, then larger nav", a max, so replaying rows is idempotent.
+    raw feed --ingest--> price table (state, one row per scheme and date)
+        |                    +--> changes (files) --> latest prices (state, per scheme and month)
+        |                                       +--> unit breaks   (state, per scheme and year)
+        +--> quarantine (files)
+
+The tables are the state of streaming aggregations, which Spark keeps in RocksDB,
+versions with every micro-batch and lets batch jobs read. So a key is stored once, a
+batch rewrites only the keys it touches, and a restart goes on from the last committed
+version. All of them keep a maximum: neither the order of rows, nor rows that come late
+or again, change the result.
+
+The number of state partitions is ``spark.sql.shuffle.partitions`` at a stream's first
+start and stays fixed from then on: choose it for the size that the table will reach.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from navlens.functions.columns import parse_nav
-from navlens.operators.series import BREAK_BANDS
+from navlens.functions.columns import parse_nav, ratio
+from navlens.operators.series import BREAK_BANDS, break_type
+from navlens.session import run_dir
 
-# The stateful functions below run on workers; ship this module's code by value.
+# The stateful function below runs on workers; ship this module's code by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FEED_COLUMNS = ["scheme_code", "date", "nav", "scheme_name", "isin", "published_at"]
-RESOLVED_COLUMNS = ["scheme_code", "nav_date", "nav", "scheme_name", "isin", "published_at"]
+RESOLVED = ("scheme_code bigint, nav_date date, published_at timestamp, nav decimal(18,4), "
+            "scheme_name string, isin string")
+# How much of a backlog one micro-batch takes.
+BATCH_BYTES = 64 << 30
+_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 # ------------------------------------------------------------------ sources
@@ -49,225 +60,159 @@ def exact_glob(path: str) -> str:
 
 
 def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw feed as a stream of the Parquet file or folder at ``path``."""
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(exact_glob(path))
-
+    """The raw feed as a stream of the Parquet file or folder at ``path``.
 
-def _resolved_schema():
-    return ("scheme_code bigint, nav_date date, nav decimal(18,4), scheme_name string, "
-            "isin string, published_at timestamp")
+    A micro-batch takes ``max_files_per_trigger`` files or, without it, files of about
+    ``BATCH_BYTES``, so a long backlog is read in bounded steps.
+    """
+    schema = spark.read.parquet(path).schema
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*limit).parquet(exact_glob(path))
 
 
-def resolved_stream(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The ingest's resolved batches, read as a stream of new files."""
-    return (spark.readStream.schema(_resolved_schema())
-            .option("recursiveFileLookup", True).parquet(table_dir))
+def change_stream(spark: SparkSession, changes_dir: str) -> DataFrame:
+    """The ingest's changes, one row per price that a batch touched, as a stream."""
+    return spark.readStream.schema(RESOLVED).option("maxBytesPerTrigger", BATCH_BYTES).parquet(changes_dir)
 
 
-# ------------------------------------------------------------------- ingest
+# -------------------------------------------------------------------- state
 
-def resolve_batch(batch: DataFrame) -> DataFrame:
-    """One row per (scheme_code, date) among rows with a valid nav (> 0).
+def start_state(rows: DataFrame, checkpoint_dir: str, available_now: bool = True, on_change=None):
+    """Keep the aggregated stream ``rows`` as a table; returns the running ``StreamingQuery``.
 
-    The latest ``published_at`` wins, then the larger nav; rows equal in both
-    keep the larger scheme name, then ISIN, so the choice never depends on
-    arrival order.
+    ``on_change(changed_rows, batch_id)`` is called with the new values of the keys that
+    a batch touched. It can be called again for a batch after a failure.
     """
-    typed = batch.withColumn("_nav", parse_nav("nav"))
-    pick = F.max(F.struct("published_at", "_nav", "scheme_name", "isin")).alias("_p")
-    return (typed.where(F.col("_nav") > 0).groupBy("scheme_code", "date").agg(pick)
-            .select("scheme_code", F.col("date").alias("nav_date"), F.col("_p._nav").alias("nav"),
-                    F.col("_p.scheme_name").alias("scheme_name"), F.col("_p.isin").alias("isin"),
-                    F.col("_p.published_at").alias("published_at")))
-
-
-def quarantine_batch(batch: DataFrame) -> DataFrame:
-    """Rows whose nav is null, unreadable, zero or negative, with raw columns."""
-    ok = F.coalesce(parse_nav("nav") > 0, F.lit(False))
-    return batch.where(~ok).select(*FEED_COLUMNS)
-
+    spark = rows.sparkSession
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
+    writer = writer.foreachBatch(on_change) if on_change else writer.format("noop")
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    before = {name: spark.conf.get(name, None) for name in _STATE_CONF}
+    try:  # a query keeps the settings with which it starts
+        for name, value in _STATE_CONF.items():
+            spark.conf.set(name, value)
+        return writer.start()
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
-def start_price_ingest(stream: DataFrame, table_dir: str, quarantine_dir: str, checkpoint_dir: str,
-                       available_now: bool = True):
-    """Start the ingest; returns the running ``StreamingQuery``."""
-    table_dir, quarantine_dir = table_dir.rstrip("/"), quarantine_dir.rstrip("/")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            resolve_batch(batch).write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
-            quarantine_batch(batch).write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
-        finally:
-            batch.unpersist()
+def read_state(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """The last committed version of a table that ``start_state`` keeps: its keys, then its values."""
+    return spark.read.format("statestore").load(checkpoint_dir).select("key.*", "value.*")
 
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
 
+# ------------------------------------------------------------------- ingest
 
-def resolved_prices(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The resolved price table: latest published row per (scheme_code, nav_date).
+def resolved(feed: DataFrame) -> DataFrame:
+    """One row per (scheme_code, date) among rows with a valid nav (> 0), as key and ``pick``.
 
-    Merges the batch folders on read; ``compact`` writes the same rows as one
-    snapshot when the number of batches grows.
+    The latest ``published_at`` wins, then the larger nav; rows equal in both
+    keep the larger scheme name, then ISIN, so the choice never depends on
+    arrival order.
     """
-    raw = spark.read.option("recursiveFileLookup", True).schema(_resolved_schema()).parquet(table_dir)
-    pick = F.max(F.struct("published_at", "nav", "scheme_name", "isin")).alias("_p")
-    return (raw.groupBy("scheme_code", "nav_date").agg(pick)
-            .select("scheme_code", "nav_date", F.col("_p.nav").alias("nav"),
-                    F.col("_p.scheme_name").alias("scheme_name"), F.col("_p.isin").alias("isin"),
-                    F.col("_p.published_at").alias("published_at")))
-
+    typed = feed.withColumn("nav", parse_nav("nav")).where("nav > 0")
+    return typed.groupBy("scheme_code", F.col("date").alias("nav_date")).agg(
+        F.max(F.struct("published_at", "nav", "scheme_name", "isin")).alias("pick"))
 
-def compact(spark: SparkSession, table_dir: str, snapshot_dir: str) -> DataFrame:
-    """Write the merged resolved table to ``snapshot_dir`` and return it."""
-    resolved_prices(spark, table_dir).write.mode("overwrite").parquet(snapshot_dir)
-    return spark.read.parquet(snapshot_dir)
 
+def start_price_ingest(feed: DataFrame, changes_dir: str, checkpoint_dir: str, available_now: bool = True):
+    """Keep the price table, and add the prices that each batch touched to ``changes_dir``.
 
-def quarantined_rows(spark: SparkSession, quarantine_dir: str, feed_schema) -> DataFrame:
-    return spark.read.option("recursiveFileLookup", True).schema(feed_schema).parquet(quarantine_dir)
+    A batch that is repeated after a failure adds its changes again; readers keep a maximum.
+    """
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        batch.select("scheme_code", "nav_date", "pick.*").write.mode("append").parquet(changes_dir)
 
+    return start_state(resolved(feed), checkpoint_dir, available_now, write_changes)
 
-# ------------------------------------------------------- per-scheme state
 
-LATEST_STATE = "day int, pub long, nav string, key double, days array<int>"
-LATEST_OUT = "scheme_code long, day int, pub long, nav string, price_dates long"
+def resolved_prices(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """The price table: the latest published row per (scheme_code, nav_date)."""
+    table = read_state(spark, checkpoint_dir).toDF("scheme_code", "nav_date", "pick")
+    return table.select("scheme_code", "nav_date", "pick.nav", "pick.scheme_name", "pick.isin", "pick.published_at")
 
 
-def _latest_update(key, pdfs, state):
-    """Fold new resolved rows into a scheme's latest price and its set of dates."""
-    if state.exists:
-        day, pub, nav, nkey, days = state.get
-        best = (day, pub, nkey, nav)
-        seen = set(days)
-    else:
-        best, seen = None, set()
-    for pdf in pdfs:
-        if pdf.empty:
-            continue
-        seen.update(int(d) for d in pdf["day"])
-        top = pdf.sort_values(["day", "pub", "key"]).iloc[-1]
-        cand = (int(top["day"]), int(top["pub"]), float(top["key"]), str(top["nav"]))
-        if best is None or cand[:3] > best[:3]:
-            best = cand
-    if best is None:
-        return
-    state.update((best[0], best[1], best[3], best[2], sorted(seen)))
-    yield pd.DataFrame({"scheme_code": [int(key[0])], "day": [best[0]], "pub": [best[1]],
-                        "nav": [best[3]], "price_dates": [len(seen)]})
-
-
-def _state_rows(stream: DataFrame) -> DataFrame:
-    return stream.select(
-        "scheme_code", F.unix_date("nav_date").alias("day"),
-        F.unix_micros("published_at").alias("pub"),
-        F.col("nav").cast("string").alias("nav"), F.col("nav").cast("double").alias("key"))
-
-
-def _batch_sink(out: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool):
-    sink_dir = sink_dir.rstrip("/")
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id).cast("bigint")) \
-            .write.mode("overwrite").parquet(f"{sink_dir}/batch={batch_id}")
-
-    writer = out.writeStream.outputMode("update").foreachBatch(write_batch) \
+def start_quarantine(feed: DataFrame, quarantine_dir: str, checkpoint_dir: str, available_now: bool = True):
+    """Write rows whose nav is null, unreadable, zero or negative, with their raw columns, exactly once."""
+    ok = F.coalesce(parse_nav("nav") > 0, F.lit(False))
+    writer = feed.where(~ok).select(*FEED_COLUMNS).writeStream.format("parquet").option("path", quarantine_dir) \
         .option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def start_latest_prices(resolved: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = True):
-    """Keep each scheme's latest valid price and its count of price dates."""
-    out = (_state_rows(resolved).groupBy("scheme_code")
-           .applyInPandasWithState(_latest_update, LATEST_OUT, LATEST_STATE, "update",
-                                   GroupStateTimeout.NoTimeout))
-    return _batch_sink(out, sink_dir, checkpoint_dir, available_now)
+# ------------------------------------------------------------ latest prices
 
+def start_latest_prices(changes: DataFrame, checkpoint_dir: str, available_now: bool = True):
+    """Keep the latest price and the set of price dates, one bit a day, of each scheme and month."""
+    day = F.call_function("shiftleft", F.lit(1), F.dayofmonth("nav_date") - 1)
+    months = changes.groupBy("scheme_code", F.trunc("nav_date", "month").alias("month")).agg(
+        F.max(F.struct("nav_date", "published_at", "nav")), F.bit_or(day))
+    return start_state(months, checkpoint_dir, available_now)
 
-def _latest_of_batches(spark: SparkSession, sink_dir: str, schema: str) -> DataFrame:
-    raw = spark.read.option("recursiveFileLookup", True).schema(schema + ", batch long").parquet(sink_dir)
-    newest = raw.groupBy("scheme_code").agg(F.max("batch").alias("batch"))
-    return raw.join(newest, ["scheme_code", "batch"], "left_semi")
 
+def latest_prices(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """Each scheme's latest valid price and its number of price dates."""
+    months = read_state(spark, checkpoint_dir).toDF("scheme_code", "month", "latest", "days")
+    return months.groupBy("scheme_code").agg(
+        F.max("latest").alias("latest"), F.sum(F.bit_count("days")).alias("price_dates")).select(
+        "scheme_code", F.col("latest.nav_date").alias("latest_nav_date"), F.col("latest.nav").alias("latest_nav"),
+        "latest.published_at", "price_dates")
 
-def latest_prices(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The latest-price view: the newest emitted state of each scheme."""
-    rows = _latest_of_batches(spark, sink_dir, LATEST_OUT)
-    return rows.select("scheme_code", F.date_from_unix_date("day").alias("latest_nav_date"),
-                       F.col("nav").cast("decimal(18,4)").alias("latest_nav"),
-                       F.timestamp_micros("pub").alias("published_at"), "price_dates")
 
+# -------------------------------------------------------------- unit breaks
 
-BREAKS_STATE = "days array<int>, pubs array<long>, navs array<string>, keys array<double>"
-BREAKS_OUT = ("scheme_code long, day int, prev_day int, prev_nav string, nav string, "
-              "ratio double, break_type string")
+YEAR_STATE = "days array<int>, published array<bigint>, navs array<string>, breaks array<int>"
 
 
-def _break_labels(ratios: np.ndarray) -> list:
-    labels = [None] * len(ratios)
-    for i, r in enumerate(ratios):
-        for lower, upper, label in BREAK_BANDS:
-            if lower <= r <= upper:
-                labels[i] = label
-                break
-    return labels
-
-
-def _breaks_update(key, pdfs, state):
-    """Merge new resolved rows into a scheme's series and emit its current breaks.
-
-    Every emission is the scheme's full break list (or one marker row when it
-    has none), so a late row that changes a pair replaces earlier alerts.
-    """
+def _update_year(key, parts: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Merge changed prices into a scheme's year and note the places at which its unit breaks."""
     series = {}
     if state.exists:
-        days, pubs, navs, keys = state.get
-        series = {int(d): (int(p), float(k), str(n)) for d, p, n, k in zip(days, pubs, navs, keys)}
-    for pdf in pdfs:
-        for d, p, n, k in zip(pdf["day"], pdf["pub"], pdf["nav"], pdf["key"]):
-            cand = (int(p), float(k), str(n))
-            cur = series.get(int(d))
-            if cur is None or cand[:2] > cur[:2]:
-                series[int(d)] = cand
-    order = sorted(series)
-    state.update((order, [series[d][0] for d in order], [series[d][2] for d in order],
-                  [series[d][1] for d in order]))
-    code = int(key[0])
-    rows = []
-    if len(order) > 1:
-        k = np.array([series[d][1] for d in order])
-        ratios = k[1:] / k[:-1]
-        for i, label in enumerate(_break_labels(ratios)):
-            if label is not None:
-                rows.append((code, order[i + 1], order[i], series[order[i]][2], series[order[i + 1]][2],
-                             float(ratios[i]), label))
-    if not rows:
-        rows.append((code, None, None, None, None, None, None))
-    yield pd.DataFrame(rows, columns=["scheme_code", "day", "prev_day", "prev_nav", "nav", "ratio",
-                                      "break_type"]).astype({"scheme_code": "int64"})
-
-
-def start_break_alerts(resolved: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = True):
-    """Keep every scheme's unit-break alerts current as rows (late ones too) arrive."""
-    out = (_state_rows(resolved).groupBy("scheme_code")
-           .applyInPandasWithState(_breaks_update, BREAKS_OUT, BREAKS_STATE, "update",
-                                   GroupStateTimeout.NoTimeout))
-    return _batch_sink(out, sink_dir, checkpoint_dir, available_now)
-
-
-def break_alerts(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The current alerts: the newest emitted break list of each scheme."""
-    rows = _latest_of_batches(spark, sink_dir, BREAKS_OUT).where(F.col("break_type").isNotNull())
-    return rows.select("scheme_code", F.date_from_unix_date("day").alias("nav_date"),
-                       F.date_from_unix_date("prev_day").alias("previous_nav_date"),
-                       F.col("prev_nav").cast("decimal(18,4)").alias("previous_nav"),
-                       F.col("nav").cast("decimal(18,4)").alias("nav"), "ratio", "break_type")
+        days, published, navs, _ = state.get
+        series = {day: (at, float(nav), nav) for day, at, nav in zip(days, published, navs)}
+    for part in parts:
+        for day, at, nav in zip(part["day"].tolist(), part["published"].tolist(), part["nav"]):
+            price = (at, float(nav), nav)
+            series[day] = max(series.get(day, price), price)
+    days = sorted(series)
+    navs = [series[day][1] for day in days]
+    breaks = [i for i in range(1, len(days)) if any(low <= navs[i] / navs[i - 1] <= high for low, high, _ in BREAK_BANDS)]
+    state.update((days, [series[day][0] for day in days], [series[day][2] for day in days], breaks))
+    yield pd.DataFrame({"scheme_code": [key[0]], "year": [key[1]], "breaks": [len(breaks)]})
+
+
+def start_break_alerts(changes: DataFrame, checkpoint_dir: str, available_now: bool = True):
+    """Keep each scheme's unit breaks current as rows, late ones too, arrive.
+
+    The state of a scheme and year is at most one price a day.
+    """
+    rows = changes.select("scheme_code", F.year("nav_date").alias("year"), F.unix_date("nav_date").alias("day"),
+                          F.unix_micros("published_at").alias("published"), F.col("nav").cast("string").alias("nav"))
+    years = rows.groupBy("scheme_code", "year").applyInPandasWithState(
+        _update_year, "scheme_code bigint, year int, breaks bigint", YEAR_STATE, "update", GroupStateTimeout.NoTimeout)
+    return start_state(years, checkpoint_dir, available_now)
+
+
+def break_alerts(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """The current unit breaks: those noted within the years, and those between one year and the next."""
+    def price(at):
+        return F.struct(F.get("days", at).alias("day"), F.get("navs", at).cast("decimal(18,4)").alias("nav"))
+
+    years = read_state(spark, checkpoint_dir).select("scheme_code", "year", "groupState.*")
+    last = F.lag(price(F.size("days") - 1)).over(Window.partitionBy("scheme_code").orderBy("year"))
+    inside = F.transform("breaks", lambda i: F.struct(price(i - 1).alias("previous"), price(i).alias("now")))
+    between = F.array(F.struct(F.col("last").alias("previous"), price(F.lit(0)).alias("now")))
+    pairs = years.withColumn("last", last).select("scheme_code", F.explode(F.concat(between, inside)).alias("pair"))
+    return pairs.select(
+        "scheme_code", F.date_from_unix_date("pair.now.day").alias("nav_date"),
+        F.date_from_unix_date("pair.previous.day").alias("previous_nav_date"),
+        F.col("pair.previous.nav").alias("previous_nav"), F.col("pair.now.nav").alias("nav"),
+        ratio("pair.now.nav", "pair.previous.nav").alias("ratio")) \
+        .withColumn("break_type", break_type(F.col("ratio"), BREAK_BANDS)).where("break_type is not null")
 
 
 # ------------------------------------------------------------ run to the end
@@ -276,44 +221,38 @@ def run_feed(spark: SparkSession, feed_path: str, out_dir: str, views: tuple[str
              max_files_per_trigger: int | None = None) -> dict[str, str]:
     """Run the ingest (and the chosen views) over everything now in ``feed_path``.
 
-    ``views`` may name ``"latest"`` and ``"breaks"``. Checkpoints live under
-    ``out_dir``, so calling this again resumes where the last run stopped.
-    Returns the folders written.
+    ``views`` may name ``"latest"`` and ``"breaks"``. Everything lies under ``out_dir``,
+    so calling this again resumes where the last run stopped. Returns where to read:
+    ``prices`` and the views with their functions here, ``quarantine`` as Parquet.
     """
     root = out_dir.rstrip("/")
-    paths = {"prices": f"{root}/prices", "quarantine": f"{root}/quarantine"}
-    q = start_price_ingest(feed_stream(spark, feed_path, max_files_per_trigger), paths["prices"],
-                           paths["quarantine"], f"{root}/_checkpoints/ingest")
-    q.awaitTermination()
+    state = f"{root}/_checkpoints"
+    feed = feed_stream(spark, feed_path, max_files_per_trigger)
+    paths = {"prices": f"{state}/ingest", "quarantine": f"{root}/quarantine"}
+    running = [start_price_ingest(feed, f"{root}/changes", paths["prices"]),
+               start_quarantine(feed, paths["quarantine"], f"{state}/quarantine")]
+    for query in running:
+        query.awaitTermination()
     starters = {"latest": start_latest_prices, "breaks": start_break_alerts}
     for view in views:
-        paths[view] = f"{root}/{view}"
-        q = starters[view](resolved_stream(spark, paths["prices"]), paths[view],
-                           f"{root}/_checkpoints/{view}")
-        q.awaitTermination()
+        paths[view] = f"{state}/{view}"
+        starters[view](change_stream(spark, f"{root}/changes"), paths[view]).awaitTermination()
     return paths
 
 
-def _stream_dir(spark: SparkSession, name: str) -> str:
-    from navlens.session import run_dir
-    return run_dir(spark, name)
-
-
 def nav_feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolved prices after streaming the whole feed of ``data_dir``."""
-    paths = run_feed(spark, f"{data_dir.rstrip('/')}/nav_history.parquet", _stream_dir(spark, "ingest"))
+    paths = run_feed(spark, f"{data_dir.rstrip('/')}/nav_history.parquet", run_dir(spark, "ingest"))
     return resolved_prices(spark, paths["prices"])
 
 
 def nav_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scheme's latest valid price after streaming the whole feed."""
-    paths = run_feed(spark, f"{data_dir.rstrip('/')}/nav_history.parquet",
-                     _stream_dir(spark, "latest"), views=("latest",))
+    paths = run_feed(spark, f"{data_dir.rstrip('/')}/nav_history.parquet", run_dir(spark, "latest"), views=("latest",))
     return latest_prices(spark, paths["latest"])
 
 
 def nav_break_stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit-break alerts for every scheme after streaming the whole feed."""
-    paths = run_feed(spark, f"{data_dir.rstrip('/')}/nav_history.parquet",
-                     _stream_dir(spark, "breaks"), views=("breaks",))
+    paths = run_feed(spark, f"{data_dir.rstrip('/')}/nav_history.parquet", run_dir(spark, "breaks"), views=("breaks",))
     return break_alerts(spark, paths["breaks"])

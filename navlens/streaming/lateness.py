@@ -1,9 +1,7 @@
 """How late prices arrive, kept up to date from the streamed feed.
 
-Each micro-batch is reduced to the earliest arrival of every price in it and
-written into a folder named after its batch id; a replayed batch replaces its own
-folder. The report takes the earliest arrival over all batches, so neither repeated
-nor late rows, nor their order, nor a restart changes it.
+The stream keeps the earliest arrival of every price, a minimum, so neither repeated
+nor late rows, nor their order, nor a restart changes the report.
 """
 
 from __future__ import annotations
@@ -13,9 +11,7 @@ from pyspark.sql import functions as F
 
 from navlens.functions.columns import parse_nav
 from navlens.session import run_dir
-from navlens.streaming.feed import feed_stream
-
-ARRIVALS = "scheme_code bigint, nav_date date, arrived timestamp"
+from navlens.streaming.feed import feed_stream, read_state, start_state
 
 
 def earliest_arrivals(rows: DataFrame) -> DataFrame:
@@ -23,21 +19,11 @@ def earliest_arrivals(rows: DataFrame) -> DataFrame:
     return rows.where(parse_nav("nav") > 0).groupBy("scheme_code", F.col("date").alias("nav_date")).agg(F.min("published_at").alias("arrived"))
 
 
-def start_arrivals(stream: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True):
-    """Keep the arrivals of a feed stream in ``table_dir``; returns the running ``StreamingQuery``."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        earliest_arrivals(batch).write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch={batch_id}")
-
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
-
-
 def lateness_by_week(arrivals: DataFrame) -> DataFrame:
     """Prices dated in each calendar week, and how many had arrived after 0, 3 and 7 days."""
-    first = arrivals.groupBy("scheme_code", "nav_date").agg(F.min("arrived").alias("arrived"))
     day = F.floor(F.unix_micros("arrived") / F.lit(86_400_000_000)).cast("int")  # in UTC
     delay = F.greatest(F.lit(0), day - F.unix_date("nav_date")).cast("bigint")
-    return first.select(F.trunc("nav_date", "week").alias("week_start"), delay.alias("delay")).groupBy("week_start").agg(
+    return arrivals.select(F.trunc("nav_date", "week").alias("week_start"), delay.alias("delay")).groupBy("week_start").agg(
         F.count(F.lit(1)).alias("prices"), F.count_if(F.col("delay") == 0).alias("same_day"),
         F.count_if(F.col("delay") <= 3).alias("within_3_days"), F.count_if(F.col("delay") <= 7).alias("within_7_days"),
         F.max("delay").alias("longest_delay"))
@@ -45,10 +31,9 @@ def lateness_by_week(arrivals: DataFrame) -> DataFrame:
 
 def run_lateness(spark: SparkSession, feed_path: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream everything now in ``feed_path`` and report; a later call with the same ``out_dir`` resumes."""
-    root = out_dir.rstrip("/")
     stream = feed_stream(spark, feed_path, max_files_per_trigger)
-    start_arrivals(stream, f"{root}/arrivals", f"{root}/_checkpoint").awaitTermination()
-    return lateness_by_week(spark.read.option("recursiveFileLookup", True).schema(ARRIVALS).parquet(f"{root}/arrivals"))
+    start_state(earliest_arrivals(stream), out_dir).awaitTermination()
+    return lateness_by_week(read_state(spark, out_dir).toDF("scheme_code", "nav_date", "arrived"))
 
 
 def feed_lateness_windows(spark: SparkSession, data_dir: str) -> DataFrame:
