@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navlens.operators import continuity, dashboard, history, investigate, peers, quality, ranking, regimes, series, summaries
+from navlens.operators import continuity, dashboard, history, investigate, peers, quality, ranking, regimes, series, snapshots, summaries
 from navlens.operators import logos, metrics
 from navlens.operators.universe import eligible_by_category as _eligible
 from navlens.plans import pipelines
@@ -379,6 +379,12 @@ def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return regimes.volatility_regimes(FundData(spark, data_dir).clean)
 
 
+def fund_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns and ranks of Direct Growth schemes, active or not, at every past month end, without hindsight."""
+    fd = FundData(spark, data_dir, active_only=False)
+    return snapshots.fund_snapshots(fd.prices, fd.universe, snapshots.last_month_end(fd.feed))
+
+
 def similar_return_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return peers.similar_return_series(FundData(spark, data_dir).clean)
 
