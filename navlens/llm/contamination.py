@@ -15,53 +15,82 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from navlens.llm.words import Words, computed_once, find_words, slices
+from navlens.llm.words import Words, computed_once, find_words, slices, text_buffers
 from navlens.session import stage_table
 
 # Benchmark text that one set of windows may cover; a larger benchmark is worked off in blocks.
 BLOCK_BYTES = 16 << 20
 
 
+# Found windows whose items a worker remembers.
+KNOWN_WINDOWS = 100_000
+
+
 class Windows:
-    """The word windows of some benchmark items, found by hash and proved by their words."""
+    """The word windows of some benchmark items, found by hash and proved by their words.
+
+    Texts are kept once, with 16 bytes for each window and 8 for each word.
+    """
 
     def __init__(self, items: list[tuple[str, str]], n: int):
-        self.found: dict[int, dict[int, list[tuple[bytes, set[str]]]]] = {}
-        for item, text in items:
-            words = _words(text)
-            size = min(n, len(words.hashes))
-            if size:
-                for h, at in zip(*(x.tolist() for x in words.windows(size))):
-                    same = self.found.setdefault(size, {}).setdefault(h, [])
-                    run = _run(words, at, size)
-                    known = next((ids for t, ids in same if t == run), None)
-                    if known is None:
-                        same.append((run, {item}))
-                    else:
-                        known.add(item)
-        self.hashes = {size: np.sort(np.fromiter(table, np.uint64, len(table))) for size, table in self.found.items()}
+        self.names = [item for item, _ in items]
+        texts = pa.array([text for _, text in items], pa.string())
+        data, offsets = text_buffers(texts)
+        starts, ends, count = [], [], 0
+        parts: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
+        for row, _, part, cuts in slices(texts):
+            words = find_words(part, cuts)
+            lengths = np.diff(words.first)
+            for size in range(1, n + 1):
+                hashes, at = words.windows(size)
+                text = np.searchsorted(words.first, at, "right") - 1
+                own = lengths[text] >= n if size == n else lengths[text] == size
+                if own.any():
+                    parts.setdefault(size, []).append((hashes[own], (at[own] + count).astype(np.int32), (text[own] + row).astype(np.int32)))
+            starts.append((words.starts + offsets[row]).astype(np.int32))
+            ends.append((words.ends + offsets[row]).astype(np.int32))
+            count += len(words.starts)
+        none = np.empty(0, np.int32)
+        self.words = Words(data, np.concatenate([none, *starts]), np.concatenate([none, *ends]), none, none, none)
+        # Per size: the windows' hashes in order, their first words and their items.
+        self.tables = {size: tuple(np.concatenate(columns) for columns in zip(*rows)) for size, rows in parts.items()}
+        for size, (hashes, first, text) in self.tables.items():
+            order = np.argsort(hashes, kind="stable")
+            self.tables[size] = hashes[order], first[order], text[order]
         # Most windows are ruled out by a few of their bits.
-        self.bits = min(24, max(16, max((len(h) for h in self.hashes.values()), default=1).bit_length() + 6))
-        self.maybe = {size: np.zeros(1 << self.bits, bool) for size in self.hashes}
-        for size, hashes in self.hashes.items():
-            self.maybe[size][hashes >> np.uint64(64 - self.bits)] = True
+        self.maybe = {}
+        for size, (hashes, _, _) in self.tables.items():
+            bits = min(24, max(10, len(hashes).bit_length() + 6))
+            self.maybe[size] = bits, np.zeros(1 << bits, bool)
+            self.maybe[size][1][hashes >> np.uint64(64 - bits)] = True
+        self.known: dict[tuple[int, int], dict[bytes, set[str]]] = {}
+
+    def _items(self, size: int, place: int) -> dict[bytes, set[str]]:
+        """The windows with the hash at ``place`` of a table: their words, and the items that hold them."""
+        found = self.known.get((size, place))
+        if found is None:
+            hashes, first, text = self.tables[size]
+            same = slice(place, int(np.searchsorted(hashes, hashes[place], "right")))
+            found = {}
+            for word, item in zip(first[same].tolist(), text[same].tolist()):
+                found.setdefault(_run(self.words, word, size), set()).add(self.names[item])
+            if len(self.known) >= KNOWN_WINDOWS:
+                self.known.clear()
+            self.known[size, place] = found
+        return found
 
     def search(self, words: Words) -> Iterator[tuple[int, int, set[str]]]:
         """(first word, words, items) of every window that occurs."""
-        for size, hashes in self.hashes.items():
+        for size, (hashes, _, _) in self.tables.items():
             runs, at = words.windows(size)
-            near = np.flatnonzero(self.maybe[size][runs >> np.uint64(64 - self.bits)])
+            bits, maybe = self.maybe[size]
+            near = np.flatnonzero(maybe[runs >> np.uint64(64 - bits)])
             place = np.minimum(np.searchsorted(hashes, runs[near]), len(hashes) - 1)
-            for i in near[hashes[place] == runs[near]].tolist():
-                first = int(at[i])
-                for run, items in self.found[size][int(runs[i])]:
-                    if run == _run(words, first, size):
-                        yield first, size, items
-
-
-def _words(text: str) -> Words:
-    data = np.frombuffer(text.encode(), np.uint8)
-    return find_words(data, np.array([0, len(data)]))
+            hit = hashes[place] == runs[near]
+            for first, row in zip(at[near[hit]].tolist(), place[hit].tolist()):
+                items = self._items(size, row).get(_run(words, first, size))
+                if items:
+                    yield first, size, items
 
 
 def _run(words: Words, first: int, size: int) -> bytes:
