@@ -163,7 +163,8 @@ def pack(docs: DataFrame, spec: str, end_id: int, window: int = 4096, shares: di
     once: a null text is just ``end_id``, a null source is a source of its own,
     and an empty table gives no rows. Keys need not be unique.
     """
-    tokens = stage_table(tokenize(docs, spec, end_id, key, text, source), "tokens")
+    # Stored row numbers place the documents, so repeated or missing keys spread like any others.
+    tokens = stage_table(tokenize(docs, spec, end_id, key, text, source).withColumn("_row", F.monotonically_increasing_id()), "tokens")
     totals = {r.source: r.n for r in tokens.groupBy("source").agg(F.sum("n_tokens").alias("n")).collect()}
     total = max(1, sum(totals.values()))
     wanted = {s: n / total for s, n in totals.items()}
@@ -175,10 +176,10 @@ def pack(docs: DataFrame, spec: str, end_id: int, window: int = 4096, shares: di
     until = {s: total if not wanted[s] else totals[s] / wanted[s] for s in totals}
     last = max(until.values(), default=1)
     span = F.create_map(*[F.lit(x) for s, n in (until or {_NO_SOURCE: 1}).items() for x in (s, float(n))])
-    at = F.pmod(F.xxhash64(F.col(key)), F.lit(1 << 30)) / float(1 << 30)
+    at = F.pmod(F.xxhash64("_row"), F.lit(1 << 30)) / float(1 << 30)
     count = max(1, round(last / segment_tokens))
     slot = F.floor(at * span[F.col("source")] * (count / last)).cast("int")
-    tokens = tokens.withColumn("segment", F.coalesce(F.least(slot, F.lit(count - 1)), F.lit(0)))
+    tokens = tokens.withColumn("segment", F.coalesce(F.least(slot, F.lit(count - 1)), F.lit(0))).drop("_row")
 
     parts = stage_table(tokens.groupBy("segment", "source").agg(F.sum("n_tokens").alias("n")), "segments")
     earlier = Window.orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
