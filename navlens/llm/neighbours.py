@@ -3,8 +3,8 @@
 Both halves of a vector are quantised on their own, so k centroids each give k * k
 cells. A query visits cells from the largest sum of half products down, with a
 heap, until they hold a calibrated share of all vectors; the vectors in them are
-then ranked exactly. Tasks join blocks of vectors with blocks of queries, so
-neither side is ever held whole.
+then ranked exactly. Tasks join blocks of vectors with blocks of queries that
+visit them, so neither side is ever held whole.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from navlens.session import stage_table
 
 SAMPLE_ROWS = 20_000
-CENTROIDS = 16
+# Centroids of each half: as many as give cells of about VECTOR_BLOCK vectors, within these bounds.
+LEAST_CENTROIDS, MOST_CENTROIDS = 16, 128
 VECTOR_BLOCK = 8_192
 QUERY_BLOCK = 4_096
 
@@ -74,7 +75,7 @@ class MultiIndex:
                 next_row += 1
 
 
-def fit_index(sample: np.ndarray, neighbours: int, recall: float = 0.95, centroids: int = CENTROIDS, seed: int = 5) -> MultiIndex:
+def fit_index(sample: np.ndarray, neighbours: int, recall: float = 0.95, centroids: int = LEAST_CENTROIDS, seed: int = 5) -> MultiIndex:
     """Quantise both halves and find how much a query must see to reach ``recall`` within the sample."""
     rng = np.random.default_rng(seed)
     half = sample.shape[1] // 2
@@ -94,6 +95,24 @@ def fit_index(sample: np.ndarray, neighbours: int, recall: float = 0.95, centroi
     return index
 
 
+def query_groups(asking: np.ndarray, block: int) -> tuple[list[int], list[int]]:
+    """First group and number of groups for the queries of each first centroid.
+
+    Neighbouring centroids share a group of up to ``block`` queries; more queries
+    than that are spread over groups of their own.
+    """
+    first, groups, used, filled = [], [], 0, block
+    for n in asking.tolist():
+        if filled + n > block:
+            used, filled = used + max(1, -(-n // block)), n if n <= block else block
+            groups.append(max(1, -(-n // block)))
+        else:
+            filled += n
+            groups.append(1)
+        first.append(used - groups[-1])
+    return first, groups
+
+
 def usable(vector: str, width: int):
     """Whether a vector can take part: full width, finite, and not zero."""
     v = F.col(vector)
@@ -125,7 +144,8 @@ def nearest(vectors: DataFrame, is_query, neighbours: int = 20, key: str = "vec_
         return vectors.sparkSession.createDataFrame([], schema)
     place = F.pmod(F.xxhash64("id"), F.lit(1 << 30))
     sample = rows.where(place < int(min(1.0, SAMPLE_ROWS / total) * (1 << 30)) + 1).orderBy(place, "id").select("v").limit(2 * SAMPLE_ROWS).toPandas()
-    index = fit_index(np.stack(sample["v"].to_numpy()), neighbours, recall) if width.w > 1 and len(sample) else None
+    centroids = min(MOST_CENTROIDS, max(LEAST_CENTROIDS, round((total / VECTOR_BLOCK) ** 0.5)))
+    index = fit_index(np.stack(sample["v"].to_numpy()), neighbours, recall, centroids) if width.w > 1 and len(sample) else None
     if index is None:
         index = MultiIndex(np.zeros((1, width.w // 2)), np.zeros((1, width.w - width.w // 2)))
 
@@ -148,14 +168,20 @@ def nearest(vectors: DataFrame, is_query, neighbours: int = 20, key: str = "vec_
     in_row = np.add.reduceat(sizes, np.arange(0, cells, across))
     cuts = F.array(*[F.lit(max(1, -(-int(n) // VECTOR_BLOCK))) for n in in_row])
     row = F.floor(F.col("cell") / across).cast("int")
-    asking = int(stored.where("asks").count())
-    groups = max(1, -(-asking // QUERY_BLOCK))
-    group = F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int")
-    block = stored.select("id", "v", "cell", row.alias("row")).select(
-        "*", F.pmod(F.xxhash64("id"), F.get(cuts, F.col("row"))).cast("int").alias("cut"),
-        F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"))
+    # Queries near one another are asked together, and a vector goes only to the groups that visit its row.
+    asking = np.zeros(len(index.first), np.int64)
+    for r in stored.where("asks").groupBy(row.alias("row")).count().collect():
+        asking[r.row] = r["count"]
+    first, groups = (F.array(*[F.lit(n) for n in numbers]) for numbers in query_groups(asking, QUERY_BLOCK))
+    group = F.get(first, row) + F.pmod(F.xxhash64("id"), F.get(groups, row)).cast("int")
     asked = stored.where("asks").select("id", "v", group.alias("group"), visited("v").alias("cells"))
-    asked = asked.select("*", F.explode(F.array_distinct(F.transform("cells", lambda c: F.floor(c / across).cast("int")))).alias("row"))
+    asked = asked.select("*", F.explode(F.array_distinct(F.transform("cells", lambda c: F.floor(c / across).cast("int")))).alias("row")) \
+        .withColumn("cells", F.filter("cells", lambda c: F.floor(c / across) == F.col("row")))
+    asked = stage_table(asked, "questions")
+    visits = asked.groupBy("row").agg(F.collect_set("group").alias("groups"))
+    block = stored.select("id", "v", "cell", row.alias("row")).join(visits, "row").select(
+        "id", "v", "cell", "row", F.pmod(F.xxhash64("id"), F.get(cuts, F.col("row"))).cast("int").alias("cut"),
+        F.explode("groups").alias("group"))
     asked = asked.select("*", F.explode(F.sequence(F.lit(0), F.get(cuts, F.col("row")) - 1)).alias("cut"))
 
     def ranked(held: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:

@@ -2,8 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from navlens.llm import queries, voronoi_join, whitening
+from navlens.llm import neighbours, queries, voronoi_join, whitening
 
 
 def _vectors(kind):
@@ -80,3 +81,24 @@ def test_whitening_without_spread_or_rows(spark):
     model = whitening.fit(line, "v", 2)  # all on one line: a single component
     assert len(model.explained) == 1 and abs(model.explained[0] - 1) < 1e-9
     assert whitening.fit(whitening.finite_vectors(same.limit(0), "v"), "v", 2) is None
+
+
+def test_query_groups_hold_neighbouring_centroids():
+    first, groups = neighbours.query_groups(np.array([3, 4, 25, 0, 9, 2]), 10)
+    assert (first, groups) == ([0, 0, 1, 3, 4, 5], [1, 1, 3, 1, 1, 1])  # none for the centroid without queries
+
+
+@pytest.mark.parametrize("kind", ["random", "clustered", "copies"])
+def test_neighbours_over_many_blocks_equal_all_pairs(spark, monkeypatch, kind):
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK", 10)
+    monkeypatch.setattr(neighbours, "VECTOR_BLOCK", 50)
+    vectors = _vectors(kind).astype(np.float32).astype(float)
+    found = neighbours.nearest(_table(spark, vectors), F.col("vec_id") % 20 == 0, 5, recall=1.0).toPandas()
+    right = 0
+    for i in range(0, len(vectors), 20):
+        scores = (vectors * vectors[i]).sum(axis=1)
+        near = [j for j in np.lexsort((np.arange(len(vectors)), -scores)) if j != i][:5]
+        part = found[found["query_id"] == i].sort_values("rank")
+        assert len(part) == 5 and np.allclose(part["score"], scores[part["vec_id"]])
+        right += len(set(near) & set(part["vec_id"]))
+    assert right >= 0.95 * 5 * 35 and found["query_id"].nunique() == 35
