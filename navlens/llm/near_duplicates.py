@@ -115,7 +115,7 @@ def _roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
-def _dealt(rows: DataFrame, group: str, size: str, block: int, bin_rows: int) -> DataFrame:
+def dealt_blocks(rows: DataFrame, group: str, size: str, block: int, bin_rows: int) -> DataFrame:
     """Cut groups of ``size`` rows into blocks and deal pairs of blocks to bins of about ``bin_rows`` rows."""
     blocks = F.ceil(F.col(size) / block).cast("int")
     own = F.pmod(F.xxhash64("rep"), blocks).cast("int")
@@ -126,13 +126,13 @@ def _dealt(rows: DataFrame, group: str, size: str, block: int, bin_rows: int) ->
     return dealt.withColumn("bin", F.pmod(F.xxhash64(group, "low", "high"), F.lit(bins)))
 
 
-def _by_block(part: pd.DataFrame, group: str) -> tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray]:
+def by_block(part: pd.DataFrame, group: str) -> tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray]:
     part = part.sort_values([group, "low", "high", "rep"]).drop_duplicates([group, "low", "high", "rep"]).reset_index(drop=True)
     number = part.groupby([group, "low", "high"], sort=False).ngroup().to_numpy()
     return part, number, part["side"].to_numpy(), (part["low"] != part["high"]).to_numpy()
 
 
-def _likely(texts: DataFrame, members: DataFrame) -> DataFrame:
+def likely_members(texts: DataFrame, members: DataFrame) -> DataFrame:
     """The rows of ``texts`` whose key may be in ``members``, so that few texts are shuffled.
 
     The filter is a bitmap of hashed keys. It lets some other rows through, and the join
@@ -157,6 +157,41 @@ def _likely(texts: DataFrame, members: DataFrame) -> DataFrame:
     return texts.withColumn("_slot", slot).mapInArrow(kept, texts.schema)
 
 
+def likely_groups(first: DataFrame, bands: int, band_values: int, threshold: float, tolerance: float) -> DataFrame:
+    """Texts connected by pairs that are likely similar: columns ``node`` and ``root``.
+
+    ``first`` has ``rep`` and ``signature``, with ``bands`` times ``band_values`` MinHash values of 4 bytes.
+    """
+    # Texts that share a band of their signatures meet in its bucket.
+    width, values_each = 4 * band_values, bands * band_values
+    hashed = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(b, F.substring("signature", b * width + 1, F.lit(width))))
+    places = first.select("rep", F.explode(hashed).alias("bucket"))
+    shared = places.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = stage_table(places.join(shared, "bucket"), "buckets")
+    steps = [(n, fewest_matches(n, threshold, tolerance)) for n in range(STEP, values_each + 1, STEP)]
+
+    def pruned(part: pd.DataFrame) -> pd.DataFrame:
+        part, number, side, across = by_block(part, "bucket")
+        values = np.frombuffer(b"".join(part["signature"]), np.uint32).reshape(-1, values_each)
+        kept_a, kept_b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for a, b in _pairs(number, side, across):
+            equal = np.zeros(len(a), np.int64)
+            for compared, least in steps:
+                now = slice(compared - STEP, compared)
+                equal += (values[a, now] == values[b, now]).sum(axis=1)
+                stay = equal >= least
+                a, b, equal = a[stay], b[stay], equal[stay]
+            kept_a.append(a)
+            kept_b.append(b)
+        ids, node = np.unique(part["rep"].to_numpy(), return_inverse=True)
+        root = _roots(len(ids), node[np.concatenate(kept_a)], node[np.concatenate(kept_b)])
+        tied = root != np.arange(len(ids))
+        return pd.DataFrame({"a": ids[tied], "b": ids[root[tied]]})
+
+    candidates = dealt_blocks(met, "bucket", "n", BUCKET_BLOCK, 20_000).join(first, "rep").groupBy("bin").applyInPandas(pruned, "a bigint, b bigint")
+    return stage_table(components(candidates), "groups")
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, tolerance: float = 1e-4,
                     key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row of ``docs``: key, ``class_id``, ``links`` and ``copies``.
@@ -186,40 +221,13 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, tole
     first = stage_table(written.join(classes.select("runs", "m1", "m2", "rep"), ["runs", "m1", "m2"]).where("id = rep")
                         .dropDuplicates(["rep"]).select("rep", "signature"), "representatives")
 
-    # Texts that share a band of their signatures meet in its bucket.
-    bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(
-        b, F.substring("signature", b * (4 * BAND_VALUES) + 1, F.lit(4 * BAND_VALUES))))
-    places = first.select("rep", F.explode(bands).alias("bucket"))
-    shared = places.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    met = stage_table(places.join(shared, "bucket"), "buckets")
-    steps = [(n, fewest_matches(n, threshold, tolerance)) for n in range(STEP, VALUES + 1, STEP)]
-
-    def pruned(part: pd.DataFrame) -> pd.DataFrame:
-        part, number, side, across = _by_block(part, "bucket")
-        values = np.frombuffer(b"".join(part["signature"]), np.uint32).reshape(-1, VALUES)
-        kept_a, kept_b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for a, b in _pairs(number, side, across):
-            equal = np.zeros(len(a), np.int64)
-            for compared, least in steps:
-                now = slice(compared - STEP, compared)
-                equal += (values[a, now] == values[b, now]).sum(axis=1)
-                stay = equal >= least
-                a, b, equal = a[stay], b[stay], equal[stay]
-            kept_a.append(a)
-            kept_b.append(b)
-        ids, node = np.unique(part["rep"].to_numpy(), return_inverse=True)
-        root = _roots(len(ids), node[np.concatenate(kept_a)], node[np.concatenate(kept_b)])
-        tied = root != np.arange(len(ids))
-        return pd.DataFrame({"a": ids[tied], "b": ids[root[tied]]})
-
-    candidates = _dealt(met, "bucket", "n", BUCKET_BLOCK, 20_000).join(first, "rep").groupBy("bin").applyInPandas(pruned, "a bigint, b bigint")
-    groups = stage_table(components(candidates), "groups")
+    groups = likely_groups(first, BANDS, BAND_VALUES, threshold, tolerance)
     sized = groups.join(groups.groupBy("root").agg(F.count(F.lit(1)).alias("n")), "root").withColumnRenamed("node", "rep") \
         .join(classes.select("rep", "copies"), "rep")
     members = stage_table(sized, "members")
 
     def verified(part: pd.DataFrame) -> pd.DataFrame:
-        part, number, side, across = _by_block(part, "root")
+        part, number, side, across = by_block(part, "root")
         copies, ids = part["copies"].to_numpy(), part["rep"].to_numpy()
         links, root = np.zeros(len(part), np.int64), np.arange(len(part))
         edges = np.flatnonzero(np.diff(number, prepend=-1, append=number[-1] + 1 if len(number) else 0))
@@ -233,8 +241,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, tole
             root[begin:end] = begin + _roots(end - begin, a, b)
         return pd.DataFrame({"rep": ids, "root": ids[root], "links": links})
 
-    texts = _likely(docs.select(F.col(key).cast("bigint").alias("rep"), F.col(text).cast("string").alias("text")), members)
-    found = stage_table(_dealt(members, "root", "n", GROUP_BLOCK, 400).join(texts, "rep").groupBy("bin").applyInPandas(
+    texts = likely_members(docs.select(F.col(key).cast("bigint").alias("rep"), F.col(text).cast("string").alias("text")), members)
+    found = stage_table(dealt_blocks(members, "root", "n", GROUP_BLOCK, 400).join(texts, "rep").groupBy("bin").applyInPandas(
         verified, "rep bigint, root bigint, links bigint"), "links")
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
     tied = components(found.select("rep", "root")).withColumnRenamed("node", "rep").withColumnRenamed("root", "class_id")
@@ -253,6 +261,11 @@ def similarities(texts: pa.Array, size: int) -> np.ndarray:
     for _, _, data, offsets in slices(texts):
         text, run = word_runs(find_words(data, offsets), size)
         sets += np.split(run, np.searchsorted(text, np.arange(1, len(offsets) - 1)))
+    return set_similarities(sets)
+
+
+def set_similarities(sets: list[np.ndarray]) -> np.ndarray:
+    """Exact Jaccard similarity of every two sets, each an array of distinct hashes."""
     counts = np.array([len(s) for s in sets])
     known, column = np.unique(np.concatenate(sets), return_inverse=True)
     row = np.repeat(np.arange(len(sets)), counts)

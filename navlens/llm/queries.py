@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navlens.llm import (
-    contamination, language, manifest, near_duplicates, neighbours, packing, personal_data, quality, sharding, token_counts, toxicity,
+    contamination, duplicate_links, language, manifest, near_duplicates, neighbours, packing, personal_data, quality, sharding, token_counts, toxicity,
     voronoi_join, whitening,
 )
-from navlens.session import stage_table
+from navlens.session import run_dir, stage_table
+from navlens.sources.export import export_tables
 from navlens.sources.tables import read_table
 
 
@@ -98,6 +99,15 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def near_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every link between texts that share most three-word runs (written with each document's class and link count)."""
+    links, documents = duplicate_links.duplicate_links(read_table(spark, data_dir, "documents"))
+    pairs = links.select(F.col("left_key").alias("left_doc_id"), F.col("right_key").alias("right_doc_id"), "similarity",
+                         F.col("left_rows").alias("left_documents"), F.col("right_rows").alias("right_documents"))
+    paths = export_tables({"near_duplicate_pairs": pairs, "document_classes": documents}, run_dir(spark, "near-duplicate-pairs"))
+    return spark.read.schema(pairs.schema).parquet(paths["near_duplicate_pairs"])
+
+
 def span_list(spans: Column) -> Column:
     """Spans as text: kind:start:end, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
