@@ -62,6 +62,17 @@ def test_price_resolution_combines_before_the_shuffle(spark, sf001):
         assert re.search(r"partial_max\((CASE WHEN [^)]*\) THEN )?struct\(published_at", plan_text(df))
 
 
+@pytest.mark.parametrize("name", ["duplicate_rows", "input_validation_report"])
+def test_whole_rows_are_counted_only_after_the_shuffle(spark, sf001, name):
+    """A combine before it would keep nearly every row that a task reads in memory."""
+    lines = plan_text(getattr(jobs, name)(spark, sf001)).splitlines()
+    scans = [i for i, ln in enumerate(lines) if "FileScan parquet" in ln and "published_at" in ln]
+    assert scans
+    for i in scans:
+        below = next(k for k in range(i, -1, -1) if "Exchange" in lines[k])
+        assert "published_at" in lines[below] and not any("Aggregate" in ln for ln in lines[below:i])
+
+
 def test_series_profile_shuffles_prices_once_by_scheme(spark, sf001):
     """Dedupe shuffles on (scheme, date); the window and the profile share one
     exchange on scheme alone."""
